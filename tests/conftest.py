@@ -41,7 +41,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -73,12 +73,20 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _arrow_rows(table):
+    cols = table.column_names
+    data = [table.column(c).to_pylist() for c in cols]
+    return cols, [tuple(_norm(col[i]) for col in data) for i in range(table.num_rows)]
+
+
 def assert_same_rows(spark_df, con, sql, ordered=False):
-    """The Spark result equals the DuckDB result as a bag (or a list when ordered)."""
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got, got.columns), rows_of(want, want.columns)
+    """The Spark result equals the DuckDB result as a bag (or a list when ordered).
+
+    Both sides go through Arrow so NULL and NaN stay distinct.
+    """
+    got_cols, g = _arrow_rows(spark_df.toArrow())
+    want_cols, w = _arrow_rows(con.execute(sql).to_arrow_table())
+    assert got_cols == want_cols, (got_cols, want_cols)
     if not ordered:
         g, w = sorted(g, key=_key), sorted(w, key=_key)
     assert len(g) == len(w), (len(g), len(w))
