@@ -122,3 +122,200 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_grain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.fact_grain_violations(read_table(spark, tables_dir, "fact_exchange_rate"))
+
+
+# ---- landed snapshots --------------------------------------------------------
+
+import datetime as _dt
+
+from pyspark.sql import functions as _F
+
+from ratehouse.operators import catalog as _catalog
+from ratehouse.operators import landing as _landing
+from ratehouse.operators.snapshots import snapshot_quotes as _snapshot_quotes
+from ratehouse.plans import loads as _loads
+from ratehouse.sources.warehouse import Warehouse as _Warehouse
+
+
+def _landed(spark, tables_dir):
+    return read_table(spark, tables_dir, "rate_fetches")
+
+
+def _judged_against_warehouse(spark, tables_dir):
+    return _landing.judged_snapshots(_landed(spark, tables_dir),
+                                     read_table(spark, tables_dir, "dim_currency"),
+                                     read_table(spark, tables_dir, "dim_date"))
+
+
+def _judged_empty_warehouse(spark, tables_dir, order=None):
+    return _landing.judged_snapshots(_landed(spark, tables_dir),
+                                     read_table(spark, tables_dir, "dim_currency"), None, order)
+
+
+def _run_clock(spark, tables_dir) -> int:
+    return _loads.default_params(spark, _landed(spark, tables_dir)).run_ts
+
+
+def landed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landing.landed_dedup(_landed(spark, tables_dir))
+
+
+def snapshot_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _judged_against_warehouse(spark, tables_dir).select(
+        "snapshot_id", "requested_date", "requested_base", "effective_date", "status")
+
+
+def snapshot_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_against_warehouse(spark, tables_dir)
+    return _snapshot_quotes(judged, _run_clock(spark, tables_dir)).select(
+        "snapshot_id", "pos", "currency_code", "rate", "base_currency", "date", "timestamp")
+
+
+def load_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landing.load_status_report(snapshot_status(spark, tables_dir))
+
+
+def fetch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landing.fetch_latency(_landed(spark, tables_dir))
+
+
+def refetch_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_against_warehouse(spark, tables_dir)
+    return _landing.refetch_conflicts(_snapshot_quotes(judged, 0))
+
+
+def weekend_date_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landing.weekend_date_shifts(_judged_against_warehouse(spark, tables_dir))
+
+
+def base_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landing.base_coverage(_judged_empty_warehouse(spark, tables_dir))
+
+
+def unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_against_warehouse(spark, tables_dir)
+    return _landing.unmatched_codes(_snapshot_quotes(judged, 0),
+                                    read_table(spark, tables_dir, "dim_currency"), base="USD")
+
+
+def unmatched_code_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_empty_warehouse(spark, tables_dir)
+    return _landing.unmatched_code_trend(_snapshot_quotes(judged, 0),
+                                         read_table(spark, tables_dir, "dim_currency"))
+
+
+def cross_base_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_empty_warehouse(spark, tables_dir)
+    return _landing.cross_base_consistency(_snapshot_quotes(judged, 0), ref="USD")
+
+
+def warehouse_landing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_empty_warehouse(spark, tables_dir)
+    fact, dim_date, dim_currency = _star(spark, tables_dir)
+    return _landing.warehouse_landing_diff(fact, dim_date, dim_currency,
+                                           _snapshot_quotes(judged, 0), base="USD")
+
+
+# ---- catalogs ----------------------------------------------------------------
+
+def _catalogs(spark, tables_dir):
+    return read_table(spark, tables_dir, "catalog_fetches")
+
+
+def catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog.catalog_records(_catalogs(spark, tables_dir))
+
+
+def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog.catalog_validation(_catalogs(spark, tables_dir))
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog.catalog_changes(_catalogs(spark, tables_dir))
+
+
+def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = _Warehouse.copy_of(spark, tables_dir, "catalog-upsert", tables=("dim_currency",))
+    incoming = _catalog.newest_usable_records(_catalogs(spark, tables_dir))
+    merged = _catalog.catalog_upsert(warehouse.table("dim_currency"), incoming)
+    warehouse.replace("dim_currency", merged)
+    return warehouse.table("dim_currency")
+
+
+def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = _Warehouse.copy_of(spark, tables_dir, "catalog-load", tables=("dim_currency",))
+    _catalog.catalog_load_into(warehouse, _catalogs(spark, tables_dir), refresh=False)
+    return warehouse.table("dim_currency")
+
+
+def catalog_add_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = _Warehouse.copy_of(spark, tables_dir, "catalog-columns", tables=("dim_currency",))
+    _catalog.catalog_add_columns_into(warehouse, _catalogs(spark, tables_dir))
+    return warehouse.table("dim_currency")
+
+
+# ---- load planning and loads -----------------------------------------------------
+
+def _requests(spark, tables_dir):
+    return read_table(spark, tables_dir, "load_requests")
+
+
+def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.requests import pending_days_by_request
+    return pending_days_by_request(_requests(spark, tables_dir),
+                                   read_table(spark, tables_dir, "dim_date"))
+
+
+def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.requests import missing_days_by_request
+    fact, dim_date, _ = _star(spark, tables_dir)
+    return missing_days_by_request(_requests(spark, tables_dir), dim_date, fact)
+
+
+def date_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed = _landed(spark, tables_dir)
+    fact, dim_date, dim_currency = _star(spark, tables_dir)
+    plan = _loads.plan_load(spark, landed, dim_currency, dim_date, fact,
+                            _loads.default_params(spark, landed, "resume"))
+    return plan.new_dates
+
+
+def _load_into_copy(spark, tables_dir, mode, seed_tables, label):
+    landed = _landed(spark, tables_dir)
+    warehouse = _Warehouse.copy_of(spark, tables_dir, label, tables=seed_tables)
+    result = _loads.run_load(warehouse, landed, _loads.default_params(spark, landed, mode))
+    return result.new_facts
+
+
+def warehouse_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_into_copy(spark, tables_dir, "backfill", ("dim_currency",), "backfill")
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_into_copy(spark, tables_dir, "resume",
+                           ("dim_currency", "dim_date", "fact_exchange_rate"), "incremental")
+
+
+def gap_fill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_into_copy(spark, tables_dir, "gaps",
+                           ("dim_currency", "dim_date", "fact_exchange_rate"), "gap-fill")
+
+
+def load_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed = _landed(spark, tables_dir)
+    warehouse = _Warehouse.copy_of(spark, tables_dir, "restart",
+                                   tables=("dim_currency", "dim_date", "fact_exchange_rate"))
+    _loads.run_load(warehouse, landed, _loads.default_params(spark, landed, "resume"),
+                    stop_after_dates=True)
+    results = _loads.complete_stopped_runs(warehouse, landed)
+    out = results[0].new_facts
+    for r in results[1:]:
+        out = out.unionByName(r.new_facts)
+    return out
+
+
+def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.requests import scheduled_load_runs as _runs
+    fact, dim_date, dim_currency = _star(spark, tables_dir)
+    return _runs(_requests(spark, tables_dir), _landed(spark, tables_dir), dim_currency,
+                 dim_date, fact, _catalogs(spark, tables_dir))
