@@ -319,3 +319,45 @@ def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, dim_date, dim_currency = _star(spark, tables_dir)
     return _runs(_requests(spark, tables_dir), _landed(spark, tables_dir), dim_currency,
                  dim_date, fact, _catalogs(spark, tables_dir))
+
+
+# ---- streams -------------------------------------------------------------------------
+
+def _stream(spark, tables_dir) -> "SnapshotStream":
+    from ratehouse.session import new_work_path
+    from ratehouse.streaming import SnapshotStream
+    root = new_work_path(spark, "stream")
+    params = _loads.default_params(spark, _landed(spark, tables_dir))
+    stream = SnapshotStream(spark, tables_dir, f"{root}/out",
+                            f"{root}/checkpoint", read_table(spark, tables_dir, "dim_currency"),
+                            base="USD", run_ts=params.run_ts, as_of=params.as_of,
+                            source_glob="rate_fetches.parquet")
+    return stream.run()
+
+
+def streaming_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).loaded_facts()
+
+
+def streaming_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).status_counts()
+
+
+def streaming_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).latest_rates()
+
+
+def streaming_late_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).late_snapshots()
+
+
+def streaming_landing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).landing()
+
+
+def streaming_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).daily_quotes()
+
+
+def streaming_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir).unmatched_codes()
