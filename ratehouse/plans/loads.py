@@ -332,3 +332,27 @@ def default_params(spark: SparkSession, landed: DataFrame, mode: str = "resume",
 __all__ = ["LoadParams", "LoadPlan", "plan_load", "execute_load", "run_load",
            "complete_stopped_runs", "missing_days", "days_with_facts", "progress_of",
            "default_params", "midnight_epoch_seconds"]
+
+
+def run_multi_base_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
+                        root: str, as_of: dt.date, run_ts: int) -> DataFrame:
+    """Load snapshots of every base into one fact set with grain (date, base, currency).
+
+    Each base is judged on its own (a repeated ``(base, effective date)`` is a
+    duplicate).  Facts are written partitioned by base, so a scan for one
+    base reads only its folder; status rows are written per request.
+    """
+    judged = judge_snapshots(distinct_snapshots(parse_snapshots(
+        landed.where(F.col("requested_date") < F.lit(as_of)))), dim_currency)
+    judged.write.parquet(f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    judged.select("snapshot_id", "requested_date", "requested_base", "effective_date", "status") \
+        .write.parquet(f"{root}/status")
+    codes = broadcast_if_small(dim_currency.select("currency_id", "short_code"))
+    facts = (snapshot_quotes(judged, run_ts, statuses=("loaded",))
+             .join(codes, F.col("currency_code") == F.col("short_code"))
+             .select("date", F.col("requested_base").alias("base"), "currency_code", "currency_id",
+                     "rate", "timestamp"))
+    facts.write.partitionBy("base").parquet(f"{root}/facts")
+    return spark.read.parquet(f"{root}/facts").select("date", "base", "currency_code",
+                                                      "currency_id", "rate", "timestamp")

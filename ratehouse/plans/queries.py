@@ -361,3 +361,108 @@ def streaming_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream(spark, tables_dir).unmatched_codes()
+
+
+# ---- series, co-movement and models ------------------------------------------------
+
+from ratehouse.operators import approx as _approx
+from ratehouse.operators import comovement as _comovement
+from ratehouse.operators import graph as _graph
+from ratehouse.operators import models as _models
+from ratehouse.operators import series as _series
+
+
+def _returns(spark, tables_dir):
+    return _series.daily_log_returns(*_star(spark, tables_dir))
+
+
+def daily_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns(spark, tables_dir)
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _series.rolling_volatility(_returns(spark, tables_dir))
+
+
+def top_daily_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _series.top_daily_movers(_returns(spark, tables_dir), k=3)
+
+
+def stale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, dim_date, _ = _star(spark, tables_dir)
+    return _series.stale_rates(fact, dim_date, min_points=5)
+
+
+def rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _series.rate_outliers(_returns(spark, tables_dir), z=6.0)
+
+
+def rate_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _comovement.rate_correlation(_returns(spark, tables_dir), min_common=30)
+
+
+def rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.rate_forecast(*_star(spark, tables_dir))
+
+
+def rate_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.rate_anomaly_model(_returns(spark, tables_dir))
+
+
+def return_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _models.return_factors(_returns(spark, tables_dir), k=3)
+
+
+def currency_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, dim_date, dim_currency = _star(spark, tables_dir)
+    return _models.currency_clusters(_series.daily_log_returns(fact, dim_date, dim_currency),
+                                     dim_currency)
+
+
+# ---- approximations and sampling ---------------------------------------------------
+
+def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, dim_currency = _star(spark, tables_dir)
+    return _approx.approx_rate_quantiles(fact, dim_currency)
+
+
+def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged_against_warehouse(spark, tables_dir)
+    return _approx.approx_distinct_codes(_snapshot_quotes(judged, 0))
+
+
+def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_latency_percentiles(_landed(spark, tables_dir))
+
+
+def sampled_rate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, dim_currency = _star(spark, tables_dir)
+    return _approx.sampled_rate_audit(fact, dim_currency, fraction=0.01, seed=42)
+
+
+# ---- conversion graphs --------------------------------------------------------------
+
+def _busiest_day(quotes: DataFrame):
+    """The effective day with the most loaded bases (ties: latest day)."""
+    row = (quotes.where(_F.col("status") == "loaded")
+           .groupBy("date").agg(_F.countDistinct("requested_base").alias("bases"))
+           .orderBy(_F.desc("bases"), _F.desc("date")).first())
+    return row.date if row else None
+
+
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quotes = _snapshot_quotes(_judged_empty_warehouse(spark, tables_dir), 0).cache()
+    return _graph.conversion_paths(quotes, _busiest_day(quotes), start="USD")
+
+
+def arbitrage_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quotes = _snapshot_quotes(_judged_empty_warehouse(spark, tables_dir), 0)
+    return _graph.arbitrage_cycles(quotes, start="USD", max_hops=4, threshold=1e-6)
+
+
+def multi_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.session import new_work_path
+    landed = _landed(spark, tables_dir)
+    params = _loads.default_params(spark, landed)
+    return _loads.run_multi_base_load(spark, landed, read_table(spark, tables_dir, "dim_currency"),
+                                      new_work_path(spark, "multi-base"), params.as_of, params.run_ts)
