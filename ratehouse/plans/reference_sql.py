@@ -11,7 +11,7 @@ table expressions reused by several statements.
 _STATUS_CTES_TEMPLATE = r"""
 landed AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id) AS copy_no
-                 FROM rate_fetches) WHERE copy_no = 1
+                 FROM rate_fetches) WHERE copy_no = 1 AND ({landed_filter})
 ),
 valid AS (
   SELECT *, CASE WHEN json_valid(body) THEN body END AS vbody FROM landed
@@ -68,11 +68,11 @@ ranked AS (
   FROM pre WHERE pre_status IS NULL
 ),
 status AS (
-  SELECT snapshot_id, requested_date, requested_base, fetched_at, base, ts_text,
+  SELECT snapshot_id, requested_date, requested_base, fetched_at, base, ts_text, has_date, body_date,
          CASE WHEN pre_status = 'bad_rate' THEN eff_date END AS effective_date, pre_status AS status
   FROM pre WHERE pre_status IS NOT NULL
   UNION ALL
-  SELECT snapshot_id, requested_date, requested_base, fetched_at, base, ts_text, eff_date,
+  SELECT snapshot_id, requested_date, requested_base, fetched_at, base, ts_text, has_date, body_date, eff_date,
          CASE WHEN rn > 1 OR eff_date IN (SELECT date FROM {dim_date}) THEN 'duplicate' ELSE 'loaded' END
   FROM ranked
 ),
@@ -94,11 +94,12 @@ quotes AS (
 
 def status_ctes(dim_date: str = "dim_date", dim_currency: str = "dim_currency",
                 order_by: str = "requested_date, fetched_at, snapshot_id",
-                run_ts: str = "0") -> str:
+                run_ts: str = "0", landed_filter: str = "true") -> str:
     """The shared CTEs, judged against the named date and currency relations."""
     return (_STATUS_CTES_TEMPLATE.replace("{dim_date}", dim_date)
             .replace("{dim_currency}", dim_currency)
-            .replace("{order_by}", order_by).replace("{run_ts}", run_ts))
+            .replace("{order_by}", order_by).replace("{run_ts}", run_ts)
+            .replace("{landed_filter}", landed_filter))
 
 
 EMPTY_DATES = "(SELECT CAST(NULL AS DATE) AS date WHERE false)"
@@ -361,3 +362,156 @@ SELECT date_id, currency_id, count(DISTINCT fact_id) AS facts
 FROM fact_exchange_rate WHERE date_id IS NOT NULL AND currency_id IS NOT NULL
 GROUP BY date_id, currency_id HAVING count(DISTINCT fact_id) > 1
 """
+
+
+# The run clock of the load queries: midnight UTC of the day after the last request.
+RUN_TS = "(SELECT CAST(epoch(max(requested_date) + INTERVAL 1 DAY) AS BIGINT) FROM rate_fetches)"
+# Resume point of the stored warehouse.
+_RESUME = "(SELECT coalesce(max(date) + INTERVAL 1 DAY, DATE '1996-01-01') FROM dim_date)"
+
+SNAPSHOT_QUOTES_SQL = "WITH " + status_ctes(run_ts=RUN_TS) + """
+SELECT snapshot_id, pos, currency_code, rate, base_currency, date, timestamp FROM quotes
+"""
+
+LANDED_DEDUP_SQL = """
+SELECT snapshot_id, requested_date, requested_base, fetched_at, http_status, body, error
+FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id) AS k FROM rate_fetches) WHERE k = 1
+"""
+
+LOAD_STATUS_REPORT_SQL = "WITH " + status_ctes() + """
+SELECT requested_base, CAST(date_trunc('month', requested_date) AS DATE) AS month, status,
+       count(DISTINCT snapshot_id) AS requests
+FROM status GROUP BY ALL
+"""
+
+UNMATCHED_CODES_SQL = "WITH " + status_ctes() + """
+SELECT currency_code, count(*) AS quotes, min(date) AS first_date
+FROM quotes WHERE status = 'loaded' AND requested_base = 'USD'
+  AND currency_code NOT IN (SELECT short_code FROM dim_currency WHERE short_code IS NOT NULL)
+GROUP BY currency_code
+"""
+
+UNMATCHED_CODE_TREND_SQL = "WITH " + status_ctes(dim_date=EMPTY_DATES) + """
+, flagged AS (
+  SELECT date, currency_code,
+         currency_code NOT IN (SELECT short_code FROM dim_currency WHERE short_code IS NOT NULL) AS unknown
+  FROM quotes WHERE status = 'loaded'
+)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS quotes,
+       count(*) FILTER (WHERE unknown) AS unmatched,
+       count(DISTINCT currency_code) FILTER (WHERE unknown) AS codes
+FROM flagged GROUP BY 1
+"""
+
+BASE_COVERAGE_SQL = "WITH " + status_ctes(dim_date=EMPTY_DATES) + """
+, req AS (SELECT requested_base, CAST(year(requested_date) AS INTEGER) AS year,
+                 count(DISTINCT requested_date) AS requested_days FROM status GROUP BY 1, 2),
+lo AS (SELECT requested_base, CAST(year(effective_date) AS INTEGER) AS year,
+              count(DISTINCT effective_date) AS loaded_days
+       FROM status WHERE status = 'loaded' GROUP BY 1, 2),
+per_day AS (SELECT requested_base, requested_date,
+                   bool_or(status IN ('duplicate', 'loaded')) AS reached FROM status GROUP BY 1, 2),
+fa AS (SELECT requested_base, CAST(year(requested_date) AS INTEGER) AS year, count(*) AS failed_days
+       FROM per_day WHERE NOT reached GROUP BY 1, 2)
+SELECT r.requested_base, r.year, r.requested_days, coalesce(lo.loaded_days, 0) AS loaded_days,
+       coalesce(fa.failed_days, 0) AS failed_days
+FROM req r LEFT JOIN lo USING (requested_base, year) LEFT JOIN fa USING (requested_base, year)
+"""
+
+WEEKEND_DATE_SHIFTS_SQL = "WITH " + status_ctes() + """
+SELECT CAST(isodow(requested_date) AS INTEGER) AS weekday,
+       CAST(requested_date - body_date AS INTEGER) AS shift, count(*) AS requests
+FROM status
+WHERE status IN ('bad_rate', 'duplicate', 'loaded') AND has_date AND body_date IS NOT NULL
+  AND requested_date <> body_date
+GROUP BY 1, 2
+"""
+
+FETCH_LATENCY_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id) AS k FROM rate_fetches) WHERE k = 1),
+l AS (SELECT requested_base, CAST(year(requested_date) AS INTEGER) AS year,
+             (epoch_us(fetched_at) - epoch_us(CAST(requested_date AS TIMESTAMP))) / 3600000000.0 AS lag_hours
+      FROM d)
+SELECT requested_base, year, count(*) AS requests, min(lag_hours) AS min_lag, max(lag_hours) AS max_lag,
+       quantile_disc(lag_hours, 0.5) AS median_lag, count(*) FILTER (WHERE lag_hours > 48) AS late_requests
+FROM l GROUP BY 1, 2
+"""
+
+_LOADED_FACTS = """
+, loaded_dates AS (SELECT DISTINCT effective_date AS date FROM status
+                   WHERE status = 'loaded' AND requested_base = 'USD'),
+new_dates AS (SELECT date, {date_offset} + row_number() OVER (ORDER BY date) AS date_id FROM loaded_dates),
+q AS (SELECT q.*, c.currency_id FROM quotes q JOIN dim_currency c ON q.currency_code = c.short_code
+      WHERE q.status = 'loaded' AND q.requested_base = 'USD')
+"""
+
+WAREHOUSE_BACKFILL_SQL = ("WITH " + status_ctes(dim_date=EMPTY_DATES, run_ts=RUN_TS,
+                                                 landed_filter="requested_base = 'USD'")
+                          + _LOADED_FACTS.replace("{date_offset}", "0") + """
+SELECT row_number() OVER (ORDER BY q.date, q.pos, q.currency_id) AS fact_id, d.date_id, q.currency_id,
+       q.rate, q.base_currency, q.timestamp
+FROM q JOIN new_dates d USING (date)
+""")
+
+_INCREMENTAL_FILTER = f"requested_base = 'USD' AND requested_date >= {_RESUME}"
+
+INCREMENTAL_LOAD_SQL = ("WITH " + status_ctes(run_ts=RUN_TS, landed_filter=_INCREMENTAL_FILTER)
+                        + _LOADED_FACTS.replace("{date_offset}",
+                                                "(SELECT coalesce(max(date_id), 0) FROM dim_date)") + """
+SELECT (SELECT coalesce(max(fact_id), 0) FROM fact_exchange_rate)
+         + row_number() OVER (ORDER BY q.date, q.pos, q.currency_id) AS fact_id,
+       d.date_id, q.currency_id, q.rate, q.base_currency, q.timestamp
+FROM q JOIN new_dates d USING (date)
+""")
+
+DATE_DIMENSION_ROWS_SQL = ("WITH " + status_ctes(run_ts=RUN_TS, landed_filter=_INCREMENTAL_FILTER)
+                           + _LOADED_FACTS.replace("{date_offset}",
+                                                   "(SELECT coalesce(max(date_id), 0) FROM dim_date)") + """
+SELECT date_id, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day
+FROM new_dates
+""")
+
+PENDING_DAYS_SQL = f"""
+SELECT r.request_id, CAST(g.d AS DATE) AS date, strftime(CAST(g.d AS DATE), '%Y-%m-%d') AS request_date
+FROM load_requests r,
+     generate_series(CAST((SELECT CASE WHEN max(date) IS NULL THEN NULL ELSE max(date) + INTERVAL 1 DAY END
+                           FROM dim_date) AS TIMESTAMP),
+                     CAST(r.as_of - INTERVAL 1 DAY AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+WHERE r.mode = 'resume'
+"""
+
+MISSING_DAYS_SQL = """
+WITH covered AS (
+  SELECT DISTINCT d.date FROM dim_date d
+  WHERE d.date_id IN (SELECT date_id FROM fact_exchange_rate WHERE date_id IS NOT NULL)
+)
+SELECT r.request_id, CAST(g.d AS DATE) AS date
+FROM load_requests r,
+     generate_series(CAST(coalesce(r.initial_date, DATE '1996-01-01') AS TIMESTAMP),
+                     CAST(r.as_of - INTERVAL 1 DAY AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+WHERE r.mode = 'gaps' AND CAST(g.d AS DATE) NOT IN (SELECT date FROM covered)
+"""
+
+CATALOG_RECORDS_SQL = """
+WITH ok AS (
+  SELECT fetch_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                         AND json_type(body, '$.response') = 'ARRAY' THEN body END AS b
+  FROM catalog_fetches
+),
+items AS (
+  SELECT fetch_id, CAST(e.key AS INTEGER) AS ord, e.value AS r
+  FROM ok, json_each(json_extract(ok.b, '$.response')) e WHERE ok.b IS NOT NULL
+)
+SELECT fetch_id, ord,
+  CAST(json_extract(r, '$.id') AS BIGINT) AS currency_id,
+  json_extract_string(r, '$.name') AS name, json_extract_string(r, '$.short_code') AS short_code,
+  json_extract_string(r, '$.code') AS code,
+  CAST(json_extract(r, '$.precision') AS INTEGER) AS precision,
+  CAST(json_extract(r, '$.subunit') AS INTEGER) AS subunit,
+  json_extract_string(r, '$.symbol') AS symbol,
+  CAST(json_extract(r, '$.symbol_first') AS BOOLEAN) AS symbol_first,
+  json_extract_string(r, '$.decimal_mark') AS decimal_mark,
+  json_extract_string(r, '$.thousands_separator') AS thousands_separator
+FROM items
+"""
