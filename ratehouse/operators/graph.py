@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.session import work_dir
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared work folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def edges(quotes: DataFrame) -> DataFrame:
     """(date, src, dst, weight) from loaded quotes with positive rates; repeats keep the best."""
@@ -26,7 +34,7 @@ def edges(quotes: DataFrame) -> DataFrame:
 def conversion_paths(quotes: DataFrame, day, start: str = "USD", max_hops: int = 64) -> DataFrame:
     """Fewest conversions from ``start`` to each reachable code on ``day``, best product among them."""
     spark = quotes.sparkSession
-    e = edges(quotes.where(F.col("date") == F.lit(day))).drop("date").cache()
+    e = _materialize(edges(quotes.where(F.col("date") == F.lit(day))).drop("date"))
     reached = spark.createDataFrame([(start, 0, 1.0)], "currency_code string, hops int, rate double")
     frontier = reached
     for hop in range(1, max_hops + 1):
@@ -34,26 +42,28 @@ def conversion_paths(quotes: DataFrame, day, start: str = "USD", max_hops: int =
                 .groupBy(F.col("dst").alias("currency_code"))
                 .agg(F.max(F.col("rate") * F.col("weight")).alias("rate"))
                 .join(reached.select("currency_code"), "currency_code", "left_anti")
-                .select("currency_code", F.lit(hop).alias("hops"), "rate")).cache()
+                .select("currency_code", F.lit(hop).alias("hops"), "rate"))
+        step = _materialize(step)
         if step.limit(1).count() == 0:
             break
-        reached = reached.unionByName(step)
+        reached = _materialize(reached.unionByName(step))
         frontier = step
-    e.unpersist()
     return reached
 
 
 def arbitrage_cycles(quotes: DataFrame, start: str = "USD", max_hops: int = 4,
                      threshold: float = 1e-6) -> DataFrame:
     """Days whose best closed walk from ``start`` (at most ``max_hops`` edges) returns more than it began."""
-    e = edges(quotes)
-    walks = e.where(F.col("src") == start).select("date", F.col("dst").alias("node"),
-                                                  F.col("weight").alias("value"))
+    e = _materialize(edges(quotes))
+    walks = _materialize(e.where(F.col("src") == start)
+                         .select("date", F.col("dst").alias("node"), F.col("weight").alias("value")))
     best = walks.where(F.col("node") == start).select("date", "value")
     for _ in range(2, max_hops + 1):
-        walks = (walks.join(e, (walks.date == e.date) & (walks.node == e.src))
-                 .select(walks.date, F.col("dst").alias("node"), (F.col("value") * F.col("weight")).alias("value"))
-                 .groupBy("date", "node").agg(F.max("value").alias("value")))
+        step = e.withColumnRenamed("date", "edge_date")
+        walks = _materialize(
+            walks.join(step, (walks.date == step.edge_date) & (walks.node == step.src))
+            .select("date", F.col("dst").alias("node"), (F.col("value") * F.col("weight")).alias("value"))
+            .groupBy("date", "node").agg(F.max("value").alias("value")))
         best = best.unionByName(walks.where(F.col("node") == start).select("date", "value"))
     return (best.groupBy("date").agg(F.max("value").alias("best_return"))
             .where(F.col("best_return") > 1 + threshold))

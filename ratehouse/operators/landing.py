@@ -57,12 +57,12 @@ def refetch_conflicts(quotes: DataFrame) -> DataFrame:
     """(base, day, code) quoted by several loaded/duplicate snapshots with different rates."""
     per_key = (quotes.where(F.col("status").isin("loaded", "duplicate"))
                .groupBy("requested_base", "date", "currency_code")
-               .agg(F.countDistinct("snapshot_id").alias("snapshots"),
+               .agg(F.count(F.lit(1)).alias("snapshots"),
                     F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"),
-                    F.count("rate").alias("valued"),
-                    F.count(F.lit(1)).alias("n"),
-                    F.countDistinct("rate").alias("distinct_values")))
-    disagree = (F.col("distinct_values") > 1) | ((F.col("valued") > 0) & (F.col("valued") < F.col("n")))
+                    F.count("rate").alias("valued")))
+    # One quote per (snapshot, code), so the row count is the number of snapshots.
+    disagree = ((F.col("min_rate") != F.col("max_rate"))
+                | ((F.col("valued") > 0) & (F.col("valued") < F.col("snapshots"))))
     return (per_key.where((F.col("snapshots") > 1) & disagree)
             .select("requested_base", "date", "currency_code", "snapshots", "min_rate", "max_rate"))
 

@@ -130,27 +130,29 @@ def judge_snapshots(snapshots: DataFrame, dim_currency: DataFrame,
     """
     flagged = _bad_rate_flags(snapshots.withColumn("pre_status", _pre_status()),
                               dim_currency, inline_limit)
-    stopped = (flagged.where(F.col("pre_status").isNotNull() | F.col("bad_rate"))
-               .withColumn("status", F.coalesce("pre_status", F.lit("bad_rate")))
-               .withColumn("effective_date",
-                           F.when(F.col("status") == "bad_rate", _effective_date())))
-    reached = (flagged.where(F.col("pre_status").isNull() & ~F.col("bad_rate"))
-               .withColumn("effective_date", _effective_date()))
+    reached = F.col("pre_status").isNull() & ~F.col("bad_rate")
+    rows = flagged.withColumn(
+        "effective_date",
+        F.when(F.col("pre_status").isNull(), _effective_date()))
     if known_dates is not None:
-        known = (known_dates.select(*known_keys, F.col("date").alias("effective_date"))
-                 .distinct().withColumn("already_loaded", F.lit(True)))
-        reached = reached.join(known, [*known_keys, "effective_date"], "left")
+        # Known dates are one row per (key, calendar day): bounded by the calendar.
+        known = F.broadcast(known_dates.select(*known_keys, F.col("date").alias("effective_date"))
+                            .distinct().withColumn("already_loaded", F.lit(True)))
+        rows = rows.join(known, [*known_keys, "effective_date"], "left")
     else:
-        reached = reached.withColumn("already_loaded", F.lit(None).cast("boolean"))
-    first = Window.partitionBy(*scope, "requested_base", "effective_date").orderBy(*order)
-    reached = (reached
-               .withColumn("arrival_rank", F.row_number().over(first))
-               .withColumn("status",
-                           F.when(F.coalesce("already_loaded", F.lit(False))
-                                  | (F.col("arrival_rank") > 1), F.lit("duplicate"))
-                           .otherwise(F.lit("loaded")))
-               .drop("already_loaded", "arrival_rank"))
-    return stopped.unionByName(reached).drop("pre_status", "bad_rate")
+        rows = rows.withColumn("already_loaded", F.lit(None).cast("boolean"))
+    # Rows that stopped earlier get their own partition (keyed by snapshot_id), so
+    # failures never pile up in one window partition with a null date.
+    first = Window.partitionBy(*scope, "requested_base",
+                               F.when(reached, F.col("effective_date")),
+                               F.when(~reached, F.col("snapshot_id"))).orderBy(*order)
+    status = (F.when(F.col("pre_status").isNotNull(), F.col("pre_status"))
+              .when(F.col("bad_rate"), F.lit("bad_rate"))
+              .when(F.coalesce("already_loaded", F.lit(False))
+                    | (F.row_number().over(first) > 1), F.lit("duplicate"))
+              .otherwise(F.lit("loaded")))
+    return (rows.withColumn("status", status)
+            .drop("pre_status", "bad_rate", "already_loaded"))
 
 
 def snapshot_quotes(judged: DataFrame, run_ts, statuses: Sequence[str] = QUOTABLE,
