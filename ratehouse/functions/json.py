@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratehouse import schemas
 from ratehouse.functions.columns import DECIMAL_TEXT_PATTERN
@@ -47,24 +48,36 @@ def rate_entries(rates_map: Column) -> Column:
     return F.transform(F.map_entries(rates_map), entry)
 
 
-def snapshot_envelope(body: Column) -> Column:
-    """Struct of the top-level fields of a snapshot body.
+def parsed_body(body: Column) -> Column:
+    """Keys and objects of a body, to be evaluated once and read by ``snapshot_envelope``.
 
-    Fields: ``is_object`` (the body is a JSON object), ``has_rates`` and
-    ``has_date`` (the keys are present, even with a null value), ``base``,
-    ``date_text``, ``timestamp`` (as double) and ``rates`` (NULL when the key
-    is absent or its value is not an object).
+    The body is parsed as the only element of a list, so text after the object
+    makes the list malformed or longer than one.
     """
-    keys = F.json_object_keys(body)
-    env = F.from_json(body, schemas.SNAPSHOT_ENVELOPE)
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    return F.struct(F.json_object_keys(body).alias("keys"),
+                    F.from_json(listed, T.ArrayType(schemas.SNAPSHOT_ENVELOPE)).alias("objects"))
+
+
+def snapshot_envelope(parsed: Column) -> Column:
+    """Struct of the top-level fields of a snapshot body given as ``parsed_body``.
+
+    Fields: ``is_object`` (the body is a JSON object and nothing else),
+    ``has_rates`` and ``has_date`` (the keys are present, even with a null
+    value), ``base``, ``date_text``, ``timestamp`` (as double) and ``rates``
+    (NULL when the key is absent or its value is not an object).
+    """
+    keys, objects = parsed["keys"], parsed["objects"]
+    env = F.get(objects, F.lit(0))
+    is_object = keys.isNotNull() & F.coalesce(F.size(objects) == 1, F.lit(False))
     return F.struct(
-        keys.isNotNull().alias("is_object"),
+        is_object.alias("is_object"),
         F.coalesce(F.array_contains(keys, "rates"), F.lit(False)).alias("has_rates"),
         F.coalesce(F.array_contains(keys, "date"), F.lit(False)).alias("has_date"),
         env["base"].alias("base"),
         env["date"].alias("date_text"),
         env["timestamp"].try_cast("double").alias("timestamp"),
-        F.when(keys.isNotNull(), rate_entries(env["rates"])).alias("rates"),
+        F.when(is_object, rate_entries(env["rates"])).alias("rates"),
     )
 
 

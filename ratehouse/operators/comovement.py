@@ -2,12 +2,9 @@
 
 Pairwise correlation over common days needs, for each pair (a, b), sums over
 the days both are quoted: count, sum and sum of squares of each side, and the
-cross product.  All are entries of Gram matrices of the (days x currencies)
-return and presence matrices.  Days are grouped into one vector row each;
-each partition multiplies its block of days into partial C x C matrices with
-numpy, and Spark sums the partials by (a, b).  No step emits currency pairs
-per day, so the work grows with days x C^2 / partitions instead of
-days x C^2 rows.  C is bounded by the currency dimension.
+cross product.  Currencies are dealt to blocks of bounded size, and each pair of
+blocks multiplies its two (days x currencies) matrices in a task of its own.  No
+step emits currency pairs per day, and no task holds a matrix of all currencies.
 """
 
 from __future__ import annotations
@@ -17,55 +14,46 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Currencies above which the Gram-matrix path would hold too large a matrix per task.
-MAX_CURRENCIES = 20_000
+BLOCK_CURRENCIES = 256
 
 _PAIR_SCHEMA = ("currency_a long, currency_b long, n double, sa double, sb double, "
                 "saa double, sbb double, sab double")
 
 
-def _currency_index(returns: DataFrame) -> list[int]:
-    ids = [r.currency_id for r in returns.select("currency_id").distinct()
-           .limit(MAX_CURRENCIES + 1).collect()]
-    if len(ids) > MAX_CURRENCIES:
-        raise ValueError("too many currencies for pairwise statistics")
-    return sorted(ids)
+def _block_sums(points: pd.DataFrame) -> pd.DataFrame:
+    """Sums of all pairs between the two blocks of one group (or within its single block)."""
+    day, row = np.unique(points["date"].to_numpy(), return_inverse=True)
+    sides = []
+    first, second = points["i"].iloc[0], points["j"].iloc[0]
+    for block in (first, second):
+        own = (points["block"] == block).to_numpy()
+        ids, col = np.unique(points["currency_id"].to_numpy()[own], return_inverse=True)
+        x, m = np.zeros((len(day), len(ids))), np.zeros((len(day), len(ids)))
+        x[row[own], col], m[row[own], col] = points["log_return"].to_numpy()[own], 1.0
+        sides.append((ids, x, m))
+    (ids_a, xa, ma), (ids_b, xb, mb) = sides
+    sums = [ma.T @ mb, xa.T @ mb, ma.T @ xb, (xa * xa).T @ mb, ma.T @ (xb * xb), xa.T @ xb]
+    keep = sums[0] > 0
+    if first == second:
+        keep &= ids_a[:, None] < ids_b[None, :]
+    a, b = np.nonzero(keep)
+    n, sa, sb, saa, sbb, sab = (s[a, b] for s in sums)
+    low = ids_a[a] < ids_b[b]
+    return pd.DataFrame({
+        "currency_a": np.minimum(ids_a[a], ids_b[b]), "currency_b": np.maximum(ids_a[a], ids_b[b]), "n": n,
+        "sa": np.where(low, sa, sb), "sb": np.where(low, sb, sa),
+        "saa": np.where(low, saa, sbb), "sbb": np.where(low, sbb, saa), "sab": sab})
 
 
 def pair_sums(returns: DataFrame) -> DataFrame:
     """Per pair a < b: sums over common days of 1, x_a, x_b, x_a^2, x_b^2, x_a*x_b."""
-    ids = _currency_index(returns)
-    position = {cid: i for i, cid in enumerate(ids)}
-    c = len(ids)
-    days = (returns.groupBy("date")
-            .agg(F.collect_list(F.struct("currency_id", "log_return")).alias("points")))
-
-    def block(batches):
-        n = np.zeros((c, c)); xa = np.zeros((c, c)); xaa = np.zeros((c, c)); xab = np.zeros((c, c))
-        for pdf in batches:
-            for points in pdf["points"]:
-                idx = np.fromiter((position[p["currency_id"]] for p in points), dtype=np.int64)
-                val = np.fromiter((p["log_return"] for p in points), dtype=np.float64)
-                ok = np.isfinite(val)
-                idx, val = idx[ok], val[ok]
-                m = np.zeros(c); x = np.zeros(c)
-                m[idx] = 1.0; x[idx] = val
-                n += np.outer(m, m)
-                xa += np.outer(x, m)
-                xaa += np.outer(x * x, m)
-                xab += np.outer(x, x)
-        a, b = np.triu_indices(c, k=1)
-        keep = n[a, b] > 0
-        a, b = a[keep], b[keep]
-        yield pd.DataFrame({
-            "currency_a": np.asarray(ids, dtype=np.int64)[a],
-            "currency_b": np.asarray(ids, dtype=np.int64)[b],
-            "n": n[a, b], "sa": xa[a, b], "sb": xa[b, a],
-            "saa": xaa[a, b], "sbb": xaa[b, a], "sab": xab[a, b]})
-
-    partial = days.select("points").mapInPandas(block, _PAIR_SCHEMA)
-    return (partial.groupBy("currency_a", "currency_b")
-            .agg(*[F.sum(col).alias(col) for col in ("n", "sa", "sb", "saa", "sbb", "sab")]))
+    blocks = returns.select("currency_id").distinct().count() // BLOCK_CURRENCIES + 1
+    rows = returns.where(F.abs("log_return") < float("inf")).select(
+        "date", F.col("currency_id").cast("long").alias("currency_id"), "log_return",
+        F.pmod(F.xxhash64("currency_id"), F.lit(blocks)).alias("block"))
+    pairs = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other"))
+    return pairs.groupBy("i", "j").applyInPandas(_block_sums, _PAIR_SCHEMA)
 
 
 def rate_correlation(returns: DataFrame, min_common: int = 30) -> DataFrame:

@@ -8,6 +8,8 @@ days at once, keeping only the best value per (day, node) between hops.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,13 @@ def edges(quotes: DataFrame) -> DataFrame:
             .groupBy("date", "src", "dst").agg(F.max("weight").alias("weight")))
 
 
-def conversion_paths(quotes: DataFrame, day, start: str = "USD", max_hops: int = 64) -> DataFrame:
+def conversion_paths(quotes: DataFrame, day, start: str = "USD") -> DataFrame:
     """Fewest conversions from ``start`` to each reachable code on ``day``, best product among them."""
     spark = quotes.sparkSession
     e = _materialize(edges(quotes.where(F.col("date") == F.lit(day))).drop("date"))
     reached = spark.createDataFrame([(start, 0, 1.0)], "currency_code string, hops int, rate double")
     frontier = reached
-    for hop in range(1, max_hops + 1):
+    for hop in itertools.count(1):
         step = (frontier.join(e, frontier.currency_code == e.src)
                 .groupBy(F.col("dst").alias("currency_code"))
                 .agg(F.max(F.col("rate") * F.col("weight")).alias("rate"))

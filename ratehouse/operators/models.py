@@ -1,21 +1,21 @@
 """Models over the rate series: next-day forecast, anomaly scores, return factors, clusters.
 
-Fitting runs as Spark aggregations and windows per currency; the only
-driver-side step is the eigen-decomposition of the C x C correlation matrix
-(C bounded by the currency dimension), built from the distributed pair sums.
+Fitting runs as Spark aggregations and windows; only single sums reach the
+driver.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.joins import broadcast_if_small
-from ratehouse.operators.comovement import MAX_CURRENCIES, pair_sums
 from ratehouse.operators.series import rate_series
+from ratehouse.session import new_work_path
 
 
 def rate_forecast(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
@@ -55,57 +55,71 @@ def rate_anomaly_model(returns: DataFrame, train_days: int = 365 * 3,
 
     The split is by time: returns up to the last ``train_days`` before the
     greatest return date train the model; later returns are scored as
-    ``z = (r - mean) / std`` and flagged when ``|z| > threshold``.
+    ``z = (r - mean) / std`` and flagged when ``|z| > threshold``.  A currency
+    without a usable spread of its own is scored by the one fitted to all
+    currencies together.
     """
-    cutoff = returns.agg(F.date_sub(F.max("date"), train_days).alias("cutoff"))
-    split = returns.join(F.broadcast(cutoff.withColumn("k", F.lit(1))),
-                         F.lit(1) == F.col("k")).drop("k")
-    model = (split.where(F.col("date") <= F.col("cutoff"))
-             .groupBy("currency_id")
-             .agg(F.avg("log_return").alias("mean"), F.stddev_samp("log_return").alias("std"),
-                  F.count(F.lit(1)).alias("train_points")))
-    scored = (split.where(F.col("date") > F.col("cutoff"))
-              .join(model, "currency_id")
-              .where(F.col("std").isNotNull() & (F.col("std") > 0))
-              .withColumn("z", (F.col("log_return") - F.col("mean")) / F.col("std")))
+    last = returns.agg(F.max("date")).first()[0]
+    cutoff = F.date_sub(F.lit(last).cast("date"), train_days)
+    stats = (F.avg("log_return").alias("mean"), F.stddev_samp("log_return").alias("std"),
+             F.count(F.lit(1)).alias("train_points"))
+    train = returns.where(F.col("date") <= cutoff)
+    pooled = train.agg(*stats).first()
+    model = train.groupBy("currency_id").agg(*stats)
+    fitted = F.coalesce(F.col("std") > 0, F.lit(False))
+    scored = (returns.where(F.col("date") > cutoff)
+              .join(model, "currency_id", "left")
+              .withColumn("mean", F.when(fitted, F.col("mean")).otherwise(F.lit(pooled.mean).cast("double")))
+              .withColumn("std", F.when(fitted, F.col("std")).otherwise(F.lit(pooled.std).cast("double")))
+              .withColumn("train_points", F.coalesce("train_points", F.lit(0)))
+              .withColumn("z", F.try_divide(F.col("log_return") - F.col("mean"), "std")))
     return scored.select("currency_id", "currency_code", "date", "log_return", "mean", "std",
                          "train_points", "z", (F.abs("z") > threshold).alias("anomalous"))
 
 
-def correlation_matrix(returns: DataFrame, min_common: int = 30):
-    """(ids, C x C correlation matrix) from distributed pair sums; unknown pairs are 0."""
-    sums = pair_sums(returns).where(F.col("n") >= min_common).collect()
-    ids = sorted({r.currency_a for r in sums} | {r.currency_b for r in sums})
-    if len(ids) > MAX_CURRENCIES:
-        raise ValueError("too many currencies for a correlation matrix")
-    pos = {c: i for i, c in enumerate(ids)}
-    corr = np.eye(len(ids))
-    for r in sums:
-        var_a = r.saa - r.sa * r.sa / r.n
-        var_b = r.sbb - r.sb * r.sb / r.n
-        if var_a > 0 and var_b > 0:
-            cov = r.sab - r.sa * r.sb / r.n
-            corr[pos[r.currency_a], pos[r.currency_b]] = corr[pos[r.currency_b], pos[r.currency_a]] = \
-                cov / np.sqrt(var_a * var_b)
-    return ids, corr
-
-
-def return_factors(returns: DataFrame, k: int = 3, min_common: int = 30) -> DataFrame:
-    """Principal factors of the return correlation matrix: loadings and explained share."""
-    spark = returns.sparkSession
-    ids, corr = correlation_matrix(returns, min_common)
-    if not ids:
-        return spark.createDataFrame([], "factor int, currency_id long, loading double, explained double")
-    values, vectors = np.linalg.eigh(corr)
-    order = np.argsort(values)[::-1][:k]
-    total = float(values.sum())
-    rows = []
-    for f, j in enumerate(order, start=1):
-        vec = vectors[:, j]
-        sign = 1.0 if vec[np.argmax(np.abs(vec))] >= 0 else -1.0
-        for cid, v in zip(ids, vec):
-            rows.append((f, int(cid), float(sign * v), float(values[j] / total)))
-    return spark.createDataFrame(rows, "factor int, currency_id long, loading double, explained double")
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def return_factors(returns: DataFrame, k: int = 3, iterations: int = 8) -> DataFrame:
+    """Principal factors of standardised returns: loadings and explained share.
+
+    Factors are found one after another by alternating least squares over the
+    returns that exist: each day's factor value from the loadings, then each
+    currency's loading from the days' values.  Both steps are grouped sums, so
+    no matrix of currencies is ever built, and currencies with few common days
+    still get a loading.  A currency whose returns never vary has loading 0.
+    """
+    stats = returns.groupBy("currency_id").agg(F.avg("log_return").alias("m"), F.stddev_pop("log_return").alias("s"))
+    z = F.when(F.col("s") > 0, (F.col("log_return") - F.col("m")) / F.col("s")).otherwise(0.0)
+    rest = _kept(returns.join(stats, "currency_id").select("date", "currency_id", z.alias("z")), "factor-returns")
+    total = rest.agg(F.sum(F.col("z") * F.col("z"))).first()[0] or 0.0
+    out = []
+    for factor in range(1, k + 1):
+        start = 1 + F.pmod(F.xxhash64("currency_id", F.lit(factor)), F.lit(1000)) / 1000
+        loadings = _kept(rest.select("currency_id").distinct().withColumn("loading", start), "loadings")
+        for _ in range(iterations):
+            values = (rest.join(loadings, "currency_id").groupBy("date")
+                      .agg(F.try_divide(F.sum(F.col("z") * F.col("loading")), F.sum(F.col("loading") ** 2)).alias("value")))
+            raw = _kept(rest.join(values, "date").groupBy("currency_id").agg(
+                F.coalesce(F.try_divide(F.sum(F.col("z") * F.col("value")), F.sum(F.col("value") ** 2)), F.lit(0.0))
+                .alias("loading")), "loadings")
+            norm, most = raw.agg(F.sqrt(F.sum(F.col("loading") ** 2)), F.max_by("loading", F.abs("loading"))).first()
+            scale = (1.0 if (most or 0) >= 0 else -1.0) / norm if norm else 0.0
+            loadings = raw.select("currency_id", (F.col("loading") * F.lit(scale)).alias("loading"))
+        values = (rest.join(loadings, "currency_id").groupBy("date")
+                  .agg(F.coalesce(F.try_divide(F.sum(F.col("z") * F.col("loading")), F.sum(F.col("loading") ** 2)),
+                                  F.lit(0.0)).alias("value")))
+        before = rest.agg(F.sum(F.col("z") * F.col("z"))).first()[0] or 0.0
+        rest = _kept(rest.join(loadings, "currency_id").join(values, "date")
+                     .select("date", "currency_id", (F.col("z") - F.col("loading") * F.col("value")).alias("z")),
+                     "factor-returns")
+        after = rest.agg(F.sum(F.col("z") * F.col("z"))).first()[0] or 0.0
+        out.append(loadings.select(F.lit(factor).alias("factor"), "currency_id", "loading",
+                                   F.lit((before - after) / total if total else 0.0).alias("explained")))
+    return reduce(DataFrame.unionByName, out)
 
 
 def currency_clusters(returns: DataFrame, dim_currency: DataFrame, clusters: int = 5,

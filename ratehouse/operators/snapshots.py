@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import strict_day, whole_seconds_half_even
-from ratehouse.functions.json import distinct_rate_entries, snapshot_envelope
+from ratehouse.functions.json import distinct_rate_entries, parsed_body, snapshot_envelope
 
 STATUSES = ("fetch_error", "bad_json", "bad_shape", "empty", "bad_date",
             "bad_rate", "duplicate", "loaded")
@@ -51,12 +51,16 @@ def parse_snapshots(landed: DataFrame) -> DataFrame:
     de-duplicating the compact rows afterwards moves far fewer bytes than
     shuffling the raw bodies.
     """
-    env = snapshot_envelope(F.col("body"))
+    env = snapshot_envelope(F.col("parsed"))
     fetch_ok = (F.col("body").isNotNull()
                 & F.coalesce(F.col("http_status").between(200, 299), F.lit(False)))
+    # A generator's result is computed once, however many columns read it.
     return (landed
             .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
-                    "http_status", fetch_ok.alias("fetch_ok"), env.alias("env"))
+                    "http_status", fetch_ok.alias("fetch_ok"),
+                    F.explode(F.array(parsed_body(F.col("body")))).alias("parsed"))
+            .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
+                    "http_status", "fetch_ok", env.alias("env"))
             .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
                     "http_status", "fetch_ok", "env.*")
             .withColumn("body_date", strict_day(F.col("date_text"))))
@@ -179,14 +183,3 @@ def snapshot_quotes(judged: DataFrame, run_ts, statuses: Sequence[str] = QUOTABL
                     F.col("q.currency_code").alias("currency_code"),
                     F.col("q.rate").alias("rate"),
                     "base_currency", "date", "timestamp"))
-
-
-def snapshot_status_table(landed: DataFrame, dim_currency: DataFrame,
-                          dim_date: DataFrame | None = None,
-                          order: Sequence[str] = REQUESTED_ORDER) -> DataFrame:
-    """Outcome per distinct landed snapshot against a warehouse's dimensions."""
-    judged = judge_snapshots(distinct_snapshots(parse_snapshots(landed)), dim_currency,
-                             known_dates=dim_date.select("date") if dim_date is not None else None,
-                             order=order)
-    return judged.select("snapshot_id", "requested_date", "requested_base",
-                         "effective_date", "status")

@@ -5,14 +5,13 @@ each ``loaded`` snapshot into one ``dim_date`` row (or reuses an existing
 fact-less one) and one fact per quote whose code is in ``dim_currency``, with
 dense ids continuing from the warehouse's greatest ids.
 
-Order of writes, since Parquet has no transactions: the run is recorded in
-``load_runs``; the judged snapshots and every output are staged in the work
-folder (so later steps never see their own writes and a lost executor only
-recomputes from the staged copy); new rows are checked; then ``dim_date`` is
-appended, then the facts, then status rows and unmatched codes, and finally
-the run is marked complete.  A run stopped between the date and fact writes
-is completed by ``complete_stopped_runs``, which reuses the date ids already
-written.
+Parquet has no transactions, so a load first stages everything it will write in
+the warehouse's own ``load_stage`` folder and records the run in ``load_runs``
+as staged.  From then on the run is decided: its rows are appended table by
+table (dates, facts, status rows, unmatched codes) and the run is marked
+complete.  A load that was stopped anywhere in between is finished from its
+staged rows by the next ordinary load, which appends only what is missing, with
+the same ids; a run stopped before it was staged has written nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from ratehouse.operators import integrity
 from ratehouse.operators.keys import number_dates, number_rows_by_day
 from ratehouse.operators.snapshots import (distinct_snapshots, judge_snapshots,
                                            parse_snapshots, snapshot_quotes)
-from ratehouse.session import new_work_path
 from ratehouse.sources.warehouse import Warehouse
 
 LOAD_RUNS = "load_runs"
@@ -112,10 +112,13 @@ def days_with_facts(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
 def missing_days(spark: SparkSession, dim_date: DataFrame, fact: DataFrame,
                  first: dt.date, last: dt.date) -> DataFrame:
     """Calendar days in ``[first, last]`` without any fact."""
-    calendar = spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")) \
-        if first <= last else spark.createDataFrame([], "date date")
-    return calendar.join(days_with_facts(dim_date, fact), "date", "left_anti")
+    return _calendar(spark, first, last).join(days_with_facts(dim_date, fact), "date", "left_anti")
+
+
+def _calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    if first > last:
+        return spark.createDataFrame([], "date date")
+    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
 
 
 def plan_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
@@ -149,7 +152,10 @@ def plan_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
                         & (F.col("requested_date") <= F.lit(last)))
     if pending is None and mode == "gaps":
         pending = missing_days(spark, dim_date, fact, first, last)
-    if pending is not None:
+    if pending is None:
+        pending = _calendar(spark, first, last)
+    else:
+        # At most one row per calendar day.
         rows = rows.join(F.broadcast(pending.select(F.col("date").alias("requested_date"))),
                          "requested_date", "left_semi")
     if known_dates is None and reusable_dates is None:
@@ -162,12 +168,12 @@ def plan_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
 
     judged = judge_snapshots(distinct_snapshots(parse_snapshots(rows)), dim_currency,
                              known_dates=known_dates)
-    plan = _plan_outputs(params, progress, window, judged, dim_currency, reusable_dates)
-    plan.extra["reusable_dates"] = reusable_dates
+    plan = _plan_outputs(params, progress, window, judged, dim_currency, reusable_dates, pending)
+    plan.extra.update(reusable_dates=reusable_dates, pending=pending)
     return plan
 
 
-def _plan_outputs(params, progress, window, judged, dim_currency, reusable_dates) -> LoadPlan:
+def _plan_outputs(params, progress, window, judged, dim_currency, reusable_dates, pending) -> LoadPlan:
     loaded = judged.where(F.col("status") == "loaded")
     loaded_days = loaded.select(F.col("effective_date").alias("date")).distinct()
     if reusable_dates is not None:
@@ -192,8 +198,13 @@ def _plan_outputs(params, progress, window, judged, dim_currency, reusable_dates
                              F.col("currency_code") == F.col("short_code"), "left_anti")
                  .groupBy("currency_code")
                  .agg(F.count(F.lit(1)).alias("quotes"), F.min("date").alias("first_date")))
+    landed_days = judged.select("requested_date").distinct()
+    absent = (pending.select(F.col("date").alias("requested_date")).join(landed_days, "requested_date", "left_anti")
+              .select(F.lit(None).cast("long").alias("snapshot_id"), "requested_date",
+                      F.lit(params.base).alias("requested_base"), F.lit(None).cast("date").alias("effective_date"),
+                      F.lit("not_landed").alias("status")))
     status = judged.select("snapshot_id", "requested_date", "requested_base", "effective_date",
-                           "status")
+                           "status").unionByName(absent)
     return LoadPlan(params, progress, window, judged, status, new_dates, date_keys,
                     new_facts, unmatched)
 
@@ -225,52 +236,59 @@ class LoadResult:
     unmatched: DataFrame
 
 
+LOADED_TABLES = ("dim_date", "fact_exchange_rate", "load_status", "unmatched_codes")
+
+
 def execute_load(warehouse: Warehouse, plan: LoadPlan, dim_currency: DataFrame,
-                 dim_date: DataFrame, stop_after_dates: bool = False,
-                 run_id: str | None = None) -> LoadResult:
-    """Stage, check and write a planned load; see the module doc for the order."""
+                 dim_date: DataFrame, stop_after: str | None = None) -> LoadResult:
+    """Stage, check and write a planned load; see the module doc for the order.
+
+    ``stop_after`` ends the load early, as a crash would: after ``staged`` or
+    after one of the loaded tables.
+    """
     spark = warehouse.spark
-    run_id = run_id or uuid.uuid4().hex[:16]
-    staged = new_work_path(spark, f"load-{run_id}")
+    run_id = uuid.uuid4().hex[:16]
+    staged = _stage_path(warehouse, run_id)
     if dim_currency.limit(1).count() == 0:
         raise EmptyCatalogError("the currency dimension is empty; load the catalog first")
-    _record_run(warehouse, run_id, plan, "started")
 
     plan.judged.write.parquet(f"{staged}/judged")
     judged = spark.read.parquet(f"{staged}/judged")
     again = _plan_outputs(plan.params, plan.progress, plan.window, judged, dim_currency,
-                          plan.extra.get("reusable_dates"))
-    again.new_dates.write.parquet(f"{staged}/new_dates")
-    again.date_keys.write.parquet(f"{staged}/date_keys")
-    again.new_facts.write.parquet(f"{staged}/new_facts")
-    again.status.withColumn("run_id", F.lit(run_id)).write.parquet(f"{staged}/status")
-    again.unmatched.withColumn("run_id", F.lit(run_id)).write.parquet(f"{staged}/unmatched")
-    new_dates = spark.read.parquet(f"{staged}/new_dates")
-    new_facts = spark.read.parquet(f"{staged}/new_facts")
-
-    integrity.check_new_rows(new_dates, new_facts, dim_date, dim_currency)
-    warehouse.append("dim_date", new_dates)
-    _record_run(warehouse, run_id, plan, "dates_written")
-    if stop_after_dates:
-        return LoadResult(run_id, staged, new_dates, new_facts.limit(0),
-                          spark.read.parquet(f"{staged}/status"),
-                          spark.read.parquet(f"{staged}/unmatched"))
-    warehouse.append("fact_exchange_rate", new_facts)
-    warehouse.append("load_status", spark.read.parquet(f"{staged}/status"))
-    warehouse.append("unmatched_codes", spark.read.parquet(f"{staged}/unmatched"))
-    _record_run(warehouse, run_id, plan, "complete")
-    return LoadResult(run_id, staged, new_dates, new_facts,
-                      spark.read.parquet(f"{staged}/status"),
-                      spark.read.parquet(f"{staged}/unmatched"))
+                          plan.extra.get("reusable_dates"), plan.extra["pending"])
+    again.new_dates.write.parquet(f"{staged}/dim_date")
+    again.new_facts.write.parquet(f"{staged}/fact_exchange_rate")
+    again.status.withColumn("run_id", F.lit(run_id)).write.parquet(f"{staged}/load_status")
+    again.unmatched.withColumn("run_id", F.lit(run_id)).write.parquet(f"{staged}/unmatched_codes")
+    result = _staged_result(warehouse, run_id)
+    integrity.check_new_rows(result.new_dates, result.new_facts, dim_date, dim_currency)
+    _record_run(warehouse, run_id, plan, "staged")
+    for name in (() if stop_after == "staged" else LOADED_TABLES):
+        warehouse.append(name, spark.read.parquet(f"{staged}/{name}"))
+        if name == stop_after:
+            break
+    if stop_after is None:
+        _record_run(warehouse, run_id, plan, "complete")
+    return result
+
+
+def _stage_path(warehouse: Warehouse, run_id: str) -> str:
+    return f"{warehouse.root}/load_stage/{run_id}"
+
+
+def _staged_result(warehouse: Warehouse, run_id: str) -> LoadResult:
+    staged = _stage_path(warehouse, run_id)
+    return LoadResult(run_id, staged, *[warehouse.spark.read.parquet(f"{staged}/{name}") for name in LOADED_TABLES])
 
 
 def run_load(warehouse: Warehouse, landed: DataFrame, params: LoadParams,
              catalogs: DataFrame | None = None, refresh_catalog: bool = False,
-             stop_after_dates: bool = False) -> LoadResult:
-    """Full run: create tables, load the catalog when needed, plan and execute."""
+             stop_after: str | None = None) -> LoadResult:
+    """Full run: finish stopped runs, create tables, load the catalog when needed, plan and execute."""
     from ratehouse.operators.catalog import catalog_load_into
 
     warehouse.create_if_absent()
+    complete_stopped_runs(warehouse)
     if catalogs is not None:
         catalog_load_into(warehouse, catalogs, refresh=refresh_catalog)
     dim_currency = warehouse.table("dim_currency")
@@ -279,43 +297,32 @@ def run_load(warehouse: Warehouse, landed: DataFrame, params: LoadParams,
     mode = "resume" if params.mode == "backfill" else params.mode
     plan = plan_load(warehouse.spark, landed, dim_currency, dim_date, fact,
                      LoadParams(params.as_of, params.run_ts, params.base, params.initial_date, mode))
-    return execute_load(warehouse, plan, dim_currency, dim_date, stop_after_dates)
-
+    return execute_load(warehouse, plan, dim_currency, dim_date, stop_after)
 
-def complete_stopped_runs(warehouse: Warehouse, landed: DataFrame) -> list[LoadResult]:
-    """Finish every run that wrote its dates but not its facts.
 
-    The run is replayed in gap mode over its own window: dates stored before
-    it began count as loaded, exactly as in the original run, and the dates
-    it already wrote are reused with their ids.  Fact ids continue from the
-    same offset, so the facts equal those of an uninterrupted run.
-    """
+def complete_stopped_runs(warehouse: Warehouse) -> list[LoadResult]:
+    """Append what staged but incomplete runs have not written yet, and mark them complete."""
     spark = warehouse.spark
     if not warehouse.exists(LOAD_RUNS):
         return []
     runs = spark.read.parquet(warehouse.path(LOAD_RUNS))
-    last_state = runs.groupBy("run_id").agg(
-        F.max_by("state", F.when(F.col("state") == "complete", 3)
-                 .when(F.col("state") == "dates_written", 2).otherwise(1)).alias("state"),
-        *[F.first(c).alias(c) for c in runs.columns if c not in ("run_id", "state")])
-    stopped = last_state.where(F.col("state") == "dates_written").collect()
+    done = runs.where("state = 'complete'").select("run_id")
+    stopped = runs.where("state = 'staged'").join(done, "run_id", "left_anti").collect()
     results = []
     for run in stopped:
-        dim_currency = warehouse.table("dim_currency")
-        dim_date = warehouse.table("dim_date")
-        fact = warehouse.table("fact_exchange_rate")
-        params = LoadParams(run.as_of, run.run_ts, run.base, run.initial_date, "gaps")
-        before = dim_date.where(F.col("date_id") <= run.prior_max_date_id)
-        written = dim_date.where(F.col("date_id") > run.prior_max_date_id) \
-            .groupBy("date").agg(F.min("date_id").alias("date_id"))
-        progress = Progress(None, int(run.prior_max_date_id), int(run.prior_max_fact_id))
-        plan = plan_load(spark, landed, dim_currency, dim_date, fact, params,
-                         progress=progress, known_dates=before.select("date"),
-                         reusable_dates=written, window=(run.first_day, run.last_day))
-        if fact.where(F.col("fact_id") > run.prior_max_fact_id).limit(1).count():
-            continue
-        results.append(execute_load(warehouse, plan, dim_currency, dim_date,
-                                    run_id=run.run_id))
+        result = _staged_result(warehouse, run.run_id)
+        own = {"dim_date": (F.col("date_id") > run.prior_max_date_id, ["date_id"]),
+               "fact_exchange_rate": (F.col("fact_id") > run.prior_max_fact_id, ["fact_id"]),
+               "load_status": (F.col("run_id") == run.run_id, ["snapshot_id", "requested_date"]),
+               "unmatched_codes": (F.col("run_id") == run.run_id, ["currency_code"])}
+        for name, (written, keys) in own.items():
+            rows = spark.read.parquet(f"{result.staged}/{name}")
+            stored = warehouse.table(name).where(written).select(*[F.col(k).alias(f"stored_{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys])
+            warehouse.append(name, rows.join(stored, same, "left_anti"))
+        spark.createDataFrame([(*run[:-1], "complete")], LOAD_RUN_SCHEMA).write.mode("append") \
+            .parquet(warehouse.path(LOAD_RUNS))
+        results.append(result)
     return results
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators import analytics, integrity
-from ratehouse.sources.tables import read_table
+from ratehouse.sources.tables import read_table, table_path
 
 
 def _star(spark: SparkSession, tables_dir: str):
@@ -306,12 +306,10 @@ def load_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _Warehouse.copy_of(spark, tables_dir, "restart",
                                    tables=("dim_currency", "dim_date", "fact_exchange_rate"))
     _loads.run_load(warehouse, landed, _loads.default_params(spark, landed, "resume"),
-                    stop_after_dates=True)
-    results = _loads.complete_stopped_runs(warehouse, landed)
-    out = results[0].new_facts
-    for r in results[1:]:
-        out = out.unionByName(r.new_facts)
-    return out
+                    stop_after="dim_date")
+    before = warehouse.table("fact_exchange_rate").agg(_F.max("fact_id")).first()[0] or 0
+    _loads.run_load(warehouse, landed, _loads.default_params(spark, landed, "resume"))
+    return warehouse.table("fact_exchange_rate").where(_F.col("fact_id") > before)
 
 
 def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,44 +321,46 @@ def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- streams -------------------------------------------------------------------------
 
-def _stream(spark, tables_dir) -> "SnapshotStream":
+def landed_stream(spark: SparkSession, tables_dir: str) -> "SnapshotStream":
+    """Run the stream over everything that has landed; its methods give the outputs."""
     from ratehouse.session import new_work_path
     from ratehouse.streaming import SnapshotStream
     root = new_work_path(spark, "stream")
     params = _loads.default_params(spark, _landed(spark, tables_dir))
-    stream = SnapshotStream(spark, tables_dir, f"{root}/out",
+    # The pattern matches one file or a folder of part files alike.
+    source = table_path(tables_dir, "rate_fetche[s]")
+    stream = SnapshotStream(spark, source, f"{root}/out",
                             f"{root}/checkpoint", read_table(spark, tables_dir, "dim_currency"),
-                            base="USD", run_ts=params.run_ts, as_of=params.as_of,
-                            source_glob="rate_fetches.parquet")
+                            base="USD", run_ts=params.run_ts, as_of=params.as_of)
     return stream.run()
 
 
 def streaming_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).loaded_facts()
+    return landed_stream(spark, tables_dir).loaded_facts()
 
 
 def streaming_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).status_counts()
+    return landed_stream(spark, tables_dir).status_counts()
 
 
 def streaming_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).latest_rates()
+    return landed_stream(spark, tables_dir).latest_rates()
 
 
 def streaming_late_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).late_snapshots()
+    return landed_stream(spark, tables_dir).late_snapshots()
 
 
 def streaming_landing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).landing()
+    return landed_stream(spark, tables_dir).landing()
 
 
 def streaming_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).daily_quotes()
+    return landed_stream(spark, tables_dir).daily_quotes()
 
 
 def streaming_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir).unmatched_codes()
+    return landed_stream(spark, tables_dir).unmatched_codes()
 
 
 # ---- series, co-movement and models ------------------------------------------------

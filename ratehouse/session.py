@@ -1,15 +1,11 @@
 """Session settings and the shared work folder.
 
 Jobs that must cut lineage or stage a table before an overwrite write into the
-shared folder named by ``spark.checkpoint.dir``.  On a cluster that setting
-points at shared storage; only when it is unset (local runs and tests) does
-``work_dir`` create a private folder and register it.
+shared folder named by ``spark.checkpoint.dir``, which must be set.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +14,12 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "ratehouse", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, work_folder: str | None = None) -> SparkSession:
     """Build or reuse a session with the settings the jobs assume.
 
     UTC session time zone (dates in the data are calendar days and timestamps
     are instants), adaptive execution for runtime re-planning and skew joins,
-    and no web UI.
+    and no web UI.  ``work_folder`` sets ``spark.checkpoint.dir`` for a new session.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,17 +33,16 @@ def build_session(app_name: str = "ratehouse", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if work_folder:
+        builder = builder.config(_CHECKPOINT_KEY, work_folder)
     return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, set once if unset."""
-    current = spark.conf.get(_CHECKPOINT_KEY, None)
+    """The shared work folder that ``spark.checkpoint.dir`` names."""
+    current = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="ratehouse-work-")
-        spark.conf.set(_CHECKPOINT_KEY, current)
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
@@ -56,14 +51,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused path under the work folder for one run's output."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder (no-op for remote file systems, which create on write)."""
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path,
-                    exist_ok=True)

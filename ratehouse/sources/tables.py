@@ -41,11 +41,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     schema = schemas.WAREHOUSE_TABLES.get(name) or schemas.LANDED_TABLES.get(name)
     return conform(df, schema) if schema is not None else df
-
-
-def read_landed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "rate_fetches")
-
-
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

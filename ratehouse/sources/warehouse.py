@@ -23,11 +23,16 @@ AUX_TABLES = {
 
 
 class Warehouse:
-    """A warehouse folder.  All writes go through this class."""
+    """A warehouse folder.  All writes go through this class.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``stored`` names tables of another folder that are read in place before this
+    folder's own rows; they are never copied or written to.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stored: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stored = stored or {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -51,8 +56,10 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Read a table; columns added after creation follow the declared ones."""
-        df = self.spark.read.parquet(self.path(name))
-        return conform(df, self.schema_of(name), keep_extra=True)
+        df = conform(self.spark.read.parquet(self.path(name)), self.schema_of(name), keep_extra=True)
+        if name in self.stored:
+            df = Warehouse(self.spark, self.stored[name]).table(name).unionByName(df, allowMissingColumns=True)
+        return df
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, conformed to the table's schema."""
@@ -74,13 +81,17 @@ class Warehouse:
     @classmethod
     def copy_of(cls, spark: SparkSession, source_folder: str, label: str = "warehouse",
                 tables=tuple(schemas.WAREHOUSE_TABLES)) -> "Warehouse":
-        """A writable warehouse in the work folder seeded from another folder's tables.
+        """A writable warehouse in the work folder on top of another folder's tables.
 
-        Used to run a load against a read-only snapshot of a warehouse; tables
-        not listed start empty.
+        Used to run a load against a read-only snapshot of a warehouse.  Facts are
+        read in place, the small dimensions are copied, and tables not listed
+        start empty.
         """
-        target = cls(spark, new_work_path(spark, label))
+        target = cls(spark, new_work_path(spark, label),
+                     {name: source_folder for name in tables if name == "fact_exchange_rate"})
         for name in tables:
+            if name in target.stored:
+                continue
             source = Warehouse(spark, source_folder)
             source.table(name).write.mode("errorifexists").parquet(target.path(name))
         return target.create_if_absent()

@@ -23,12 +23,9 @@ def sf_dir(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("ratehouse-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("ratehouse-tests", master="local[4]", shuffle_partitions=8,
+                            work_folder=tempfile.mkdtemp(prefix="ratehouse-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ratehouse-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

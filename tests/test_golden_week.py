@@ -1,5 +1,6 @@
 """The hand-worked week: statuses, keys, order and the five analytic queries."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -87,22 +88,47 @@ def test_gap_mode_pending_days(spark, loaded):
                                                           "2024-03-02", "2024-03-03"]
 
 
-def test_restart_after_stop_equals_uninterrupted(spark, loaded):
-    _, uninterrupted = loaded
-    wh = Warehouse.empty(spark, "golden-stop")
-    params = LoadParams(golden.AS_OF, golden.RUN_TS, "USD", golden.INITIAL, "resume")
-    run_load(wh, golden.landed(spark), params, catalogs=golden.catalogs(spark),
-             stop_after_dates=True)
-    assert wh.table("fact_exchange_rate").count() == 0
-    assert wh.table("dim_date").count() == 3
-    results = complete_stopped_runs(wh, golden.landed(spark))
-    assert len(results) == 1
-    cols = ["fact_id", "date_id", "currency_id", "rate", "base_currency", "timestamp"]
-    got = sorted(tuple(r) for r in wh.table("fact_exchange_rate").select(*cols).collect())
-    want = sorted(tuple(r) for r in uninterrupted.new_facts.select(*cols).collect())
-    assert got == want
-    assert wh.table("dim_date").count() == 3
-    assert complete_stopped_runs(wh, golden.landed(spark)) == []
+def contents(wh):
+    """Everything a load writes, without run ids."""
+    return {name: sorted((tuple(r) for r in wh.table(name).drop("run_id").collect()), key=str)
+            for name in ("dim_date", "fact_exchange_rate", "load_status", "unmatched_codes")}
+
+
+TWO_DAYS = [LoadParams(day, golden.RUN_TS, "USD", golden.INITIAL, "resume") for day in (golden.D("2024-03-01"), golden.AS_OF)]
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark):
+    wh = Warehouse.empty(spark, "whole")
+    for params in TWO_DAYS:
+        run_load(wh, golden.landed(spark), params, catalogs=golden.catalogs(spark))
+    return contents(wh)
+
+
+@pytest.mark.parametrize("stop", ["staged", "dim_date", "fact_exchange_rate", "load_status", "unmatched_codes"])
+def test_ordinary_load_finishes_a_stopped_one(spark, uninterrupted, stop):
+    """A load stopped at any step, then the next day's load, equals two uninterrupted loads."""
+    wh = Warehouse.empty(spark, "stopped")
+    run_load(wh, golden.landed(spark), TWO_DAYS[0], catalogs=golden.catalogs(spark), stop_after=stop)
+    run_load(wh, golden.landed(spark), TWO_DAYS[1])
+    assert contents(wh) == uninterrupted
+    assert complete_stopped_runs(wh) == []
+
+
+def test_every_pending_day_has_an_outcome(spark, loaded):
+    wh, _ = loaded
+    rows = wh.table("load_status").collect()
+    days = {golden.INITIAL + dt.timedelta(days=k) for k in range((golden.AS_OF - golden.INITIAL).days)}
+    assert {r.requested_date for r in rows} == days
+    landed = {r.requested_date for r in golden.landed(spark).where("requested_base = 'USD'").collect()}
+    assert {r.requested_date for r in rows if r.status == "not_landed"} == days - landed
+
+
+def test_facts_of_another_folder_are_read_in_place(spark, loaded):
+    source, _ = loaded
+    over = Warehouse.copy_of(spark, source.root, "over")
+    assert over.table("fact_exchange_rate").count() == 16
+    assert spark.read.parquet(over.path("fact_exchange_rate")).count() == 0
 
 
 def test_empty_catalog_refused(spark):

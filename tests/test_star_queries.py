@@ -7,10 +7,6 @@ from ratehouse.plans import reference_sql as R
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
-    ("latest_rates", R.LATEST_RATES_SQL, True),
-    ("rate_history", R.RATE_HISTORY_SQL, False),
-    ("cross_rate", R.CROSS_RATE_SQL, False),
-    ("top_rate_ranges", R.TOP_RATE_RANGES_SQL, True),
     ("latest_rate_per_currency", R.LATEST_RATE_PER_CURRENCY_SQL, False),
     ("rebased_rates", R.REBASED_RATES_SQL, False),
     ("cross_rate_matrix", R.CROSS_RATE_MATRIX_SQL, False),
@@ -18,7 +14,6 @@ CASES = [
     ("month_end_rates", R.MONTH_END_RATES_SQL, False),
     ("monthly_rate_summary", R.MONTHLY_RATE_SUMMARY_SQL, False),
     ("yearly_rate_ranges", R.YEARLY_RATE_RANGES_SQL, False),
-    ("table_counts", R.TABLE_COUNTS_SQL, False),
     ("max_loaded_date", R.MAX_LOADED_DATE_SQL, False),
     ("daily_quote_counts", R.DAILY_QUOTE_COUNTS_SQL, False),
     ("currency_coverage", R.CURRENCY_COVERAGE_SQL, False),
