@@ -8,7 +8,7 @@ deviation, so 5% relative error holds with about 98% probability.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import hours_after_midnight, month_start
@@ -48,11 +48,14 @@ def sampled_rate_audit(fact: DataFrame, dim_currency: DataFrame, fraction: float
                        seed: int = 42) -> DataFrame:
     """Keep each fact independently with probability ``fraction``, reproducibly.
 
-    The draw is a hash of the seed and the row's values, so it does not
-    depend on partitioning or task retries (``DataFrame.sample`` does).
+    The draw is a hash of the seed, the row's values and the number of the row
+    among its exact copies, so it does not depend on partitioning or task
+    retries (``DataFrame.sample`` does) and copies are drawn one by one.
     """
+    values = ["fact_id", "date_id", "currency_id", "rate", "base_currency", "timestamp"]
+    fact = fact.withColumn("copy", F.row_number().over(Window.partitionBy(*values).orderBy("fact_id")))
     draw = F.abs(F.xxhash64(F.lit(seed), "fact_id", "date_id", "currency_id", "rate",
-                            "base_currency", "timestamp", "short_code")) % 1_000_000_007
+                            "base_currency", "timestamp", "short_code", "copy")) % 1_000_000_007
     return (fact.join(broadcast_if_small(dim_currency.select("currency_id", "short_code")), "currency_id")
             .where(draw < F.lit(int(fraction * 1_000_000_007)))
             .select("fact_id", "date_id", F.col("short_code").alias("currency_code"), "rate"))

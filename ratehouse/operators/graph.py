@@ -29,7 +29,7 @@ def edges(quotes: DataFrame) -> DataFrame:
     fwd = good.select("date", F.col("b").alias("src"), F.col("c").alias("dst"), F.col("rate").alias("weight"))
     back = good.select("date", F.col("c").alias("src"), F.col("b").alias("dst"),
                        (1.0 / F.col("rate")).alias("weight"))
-    return (fwd.unionByName(back).where(F.col("src") != F.col("dst"))
+    return (fwd.unionByName(back)
             .groupBy("date", "src", "dst").agg(F.max("weight").alias("weight")))
 
 

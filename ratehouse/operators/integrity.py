@@ -126,14 +126,17 @@ def check_new_rows(new_dates: DataFrame, new_facts: DataFrame, dim_date: DataFra
 
     Checks the new rows only (their keys are generated above the existing
     maxima, so they cannot collide with stored keys): unique non-null keys,
-    non-null dimension keys, and foreign keys into the existing or new
-    dimension rows.
+    dates that are not stored yet, non-null dimension keys, and foreign keys
+    into the existing or new dimension rows.
     """
     all_dates = dim_date.select("date_id").unionByName(new_dates.select("date_id"))
     checks = (
         _excess(new_dates.select("date_id"), "date_id", True).select(F.lit("dim_date primary_key").alias("rule"), "violations")
         .unionByName(_excess(new_facts.select("fact_id"), "fact_id", True)
                      .select(F.lit("fact_exchange_rate primary_key").alias("rule"), "violations"))
+        .unionByName(new_dates.join(dim_date.select("date"), "date", "left_semi")
+                     .agg(F.count(F.lit(1)).cast("long").alias("violations"))
+                     .select(F.lit("dim_date unique_date").alias("rule"), "violations"))
         .unionByName(new_facts.where(F.col("date_id").isNull() | F.col("currency_id").isNull())
                      .agg(F.count(F.lit(1)).cast("long").alias("violations"))
                      .select(F.lit("fact_exchange_rate not_null").alias("rule"), "violations"))

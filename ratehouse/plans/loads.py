@@ -32,6 +32,7 @@ from ratehouse.operators import integrity
 from ratehouse.operators.keys import number_dates, number_rows_by_day
 from ratehouse.operators.snapshots import (distinct_snapshots, judge_snapshots,
                                            parse_snapshots, snapshot_quotes)
+from ratehouse.session import new_work_path
 from ratehouse.sources.warehouse import Warehouse
 
 LOAD_RUNS = "load_runs"
@@ -150,8 +151,13 @@ def plan_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
     rows = landed.where((F.col("requested_base") == params.base)
                         & (F.col("requested_date") >= F.lit(first))
                         & (F.col("requested_date") <= F.lit(last)))
-    if pending is None and mode == "gaps":
-        pending = missing_days(spark, dim_date, fact, first, last)
+    if mode == "gaps":
+        # One row per calendar day; written once so that the facts are scanned once.
+        path = new_work_path(spark, "days-with-facts")
+        days_with_facts(dim_date, fact).write.parquet(path)
+        with_facts = spark.read.parquet(path)
+        if pending is None:
+            pending = _calendar(spark, first, last).join(with_facts, "date", "left_anti")
     if pending is None:
         pending = _calendar(spark, first, last)
     else:
@@ -162,7 +168,7 @@ def plan_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
         if mode == "resume":
             known_dates = dim_date.select("date")
         elif mode == "gaps":
-            known_dates = days_with_facts(dim_date, fact)
+            known_dates = with_facts
             reusable_dates = dim_date.join(known_dates, "date", "left_anti") \
                 .groupBy("date").agg(F.min("date_id").alias("date_id"))
 
