@@ -22,30 +22,26 @@ from ratehouse.functions.columns import DECIMAL_TEXT_PATTERN
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _value_kind(value: Column) -> Column:
-    vtype = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (F.when(vtype.isin(*_NUMBER_TYPES) | vtype.startswith("DECIMAL"), F.lit("number"))
-            .when(vtype == "VOID", F.lit("null"))
-            .when((vtype == "STRING") & text.rlike(DECIMAL_TEXT_PATTERN), F.lit("text"))
+def _value_kind(entry: Column) -> Column:
+    return (F.when(entry["type"].isin(*_NUMBER_TYPES) | entry["type"].startswith("DECIMAL"), F.lit("number"))
+            .when(entry["type"] == "VOID", F.lit("null"))
+            .when((entry["type"] == "STRING") & entry["text"].rlike(DECIMAL_TEXT_PATTERN), F.lit("text"))
             .otherwise(F.lit("bad")))
 
 
-def _value_rate(value: Column, kind: Column) -> Column:
-    # Numbers go through their decimal text so the double is correctly rounded.
-    text = F.try_variant_get(value, "$", "string")
-    return F.when(kind.isin("number", "text"), text.try_cast("double"))
-
-
 def rate_entries(rates_map: Column) -> Column:
-    """``map<string, variant>`` -> ``array<struct<pos, currency_code, kind, rate>>``."""
-    def entry(e, i):
-        kind = _value_kind(e["value"])
-        return F.struct(i.cast("int").alias("pos"),
-                        e["key"].alias("currency_code"),
-                        kind.alias("kind"),
-                        _value_rate(e["value"], kind).alias("rate"))
-    return F.transform(F.map_entries(rates_map), entry)
+    """``map<string, variant>`` -> ``array<struct<pos, currency_code, kind, rate>>``.
+
+    Three passes, so that each value's type, text and kind are worked out once.
+    Numbers go through their decimal text so the double is correctly rounded.
+    """
+    values = F.transform(F.map_entries(rates_map), lambda e: F.struct(
+        e["key"].alias("code"), F.schema_of_variant(e["value"]).alias("type"),
+        F.try_variant_get(e["value"], "$", "string").alias("text")))
+    kinds = F.transform(values, lambda e: F.struct(e["code"], _value_kind(e).alias("kind"), e["text"]))
+    return F.transform(kinds, lambda e, i: F.struct(
+        i.cast("int").alias("pos"), e["code"].alias("currency_code"), e["kind"],
+        F.when(e["kind"].isin("number", "text"), e["text"].try_cast("double")).alias("rate")))
 
 
 def parsed_body(body: Column) -> Column:

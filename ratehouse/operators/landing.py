@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import hours_after_midnight, iso_weekday, month_start
 from ratehouse.functions.joins import broadcast_if_small
+from ratehouse.functions.json import distinct_rate_entries
 from ratehouse.operators.snapshots import (distinct_snapshots, judge_snapshots,
                                            parse_snapshots, snapshot_quotes)
 
@@ -140,6 +141,30 @@ def cross_base_consistency(quotes: DataFrame, ref: str = "USD") -> DataFrame:
                     implied.alias("implied"), (F.col("rate") / implied - 1).alias("deviation")))
 
 
+def consolidated_rates(judged: DataFrame, ref: str = "USD") -> DataFrame:
+    """One rate per day and code, in units per ``ref``, from the loaded snapshots of all bases.
+
+    Every snapshot that quotes ``ref`` (or has it as base) implies a rate for each
+    code it quotes; the median of these is the day's rate.  A snapshot's codes are
+    divided inside its own row, so only the implied rates are shuffled.
+    """
+    base = F.col("requested_base")
+    usable = F.filter(distinct_rate_entries(F.col("rates")), lambda e: (
+        (e["rate"] > 0) & (e["rate"] < float("inf")) & ~e["currency_code"].eqNullSafe(base)))
+    quoted = F.transform(usable, lambda e: F.struct(e["currency_code"], e["rate"]))
+    own = F.when(base.isNotNull(), F.array(F.struct(base.alias("currency_code"), F.lit(1.0).alias("rate")))) \
+        .otherwise(F.array())
+    ref_rate = F.get(F.filter("quotes", lambda e: e["currency_code"] == ref), F.lit(0))["rate"]
+    return (judged.where(F.col("status") == "loaded")
+            .select(F.col("effective_date").alias("date"), F.concat(quoted, own).alias("quotes"))
+            .withColumn("ref_rate", ref_rate).where(F.col("ref_rate").isNotNull())
+            .select("date", "ref_rate", F.inline("quotes"))
+            .withColumn("implied", F.col("rate") / F.col("ref_rate"))
+            .groupBy("date", "currency_code")
+            .agg(F.median("implied").alias("rate"), F.count(F.lit(1)).alias("sources"),
+                 F.min("implied").alias("low"), F.max("implied").alias("high")))
+
+
 def warehouse_landing_diff(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
                            quotes: DataFrame, base: str = "USD",
                            tolerance: float = 1e-6) -> DataFrame:

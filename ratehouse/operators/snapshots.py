@@ -16,9 +16,10 @@ duplicate       its effective date (body date, else the requested date) is
 loaded          everything else
 ==============  ===========================================================
 
-The judging is one pass over parsed rows: a row-local ``when`` chain for the
-first six outcomes and one window over ``(base, effective date)`` for
-duplicates, so failures are isolated per request and reported as data.
+Parsing settles the first five outcomes and lists the codes with bad values, all
+row by row, so that copies are removed and duplicates judged without moving the
+rates unless the caller reads them.  One window over ``(base, effective date)``
+finds the duplicates.
 """
 
 from __future__ import annotations
@@ -39,14 +40,13 @@ QUOTABLE = ("bad_rate", "duplicate", "loaded")
 REQUESTED_ORDER = ("requested_date", "fetched_at", "snapshot_id")
 ARRIVAL_ORDER = ("fetched_at", "snapshot_id")
 
-# Largest currency dimension whose short codes are inlined as a literal set in
-# the bad-rate check; a larger one is joined instead.
-INLINE_CODE_LIMIT = 50_000
-
 
 def parse_snapshots(landed: DataFrame) -> DataFrame:
     """Parse each landed row's body once into compact columns; the body is dropped.
 
+    ``pre_status`` is the outcome if it is one of the first five, else NULL;
+    ``bad_codes`` lists the quoted codes whose value is no rate.
+
     Rows are not de-duplicated here: exact copies parse identically, and
     de-duplicating the compact rows afterwards moves far fewer bytes than
     shuffling the raw bodies.
@@ -63,7 +63,8 @@ def parse_snapshots(landed: DataFrame) -> DataFrame:
                     "http_status", "fetch_ok", env.alias("env"))
             .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
                     "http_status", "fetch_ok", "env.*")
-            .withColumn("body_date", strict_day(F.col("date_text"))))
+            .withColumn("body_date", strict_day(F.col("date_text")))
+            .withColumns({"pre_status": _pre_status(), "bad_codes": _bad_codes()}))
 
 
 def distinct_snapshots(parsed: DataFrame) -> DataFrame:
@@ -83,43 +84,22 @@ def _effective_date() -> Column:
     return F.when(F.col("has_date"), F.col("body_date")).otherwise(F.col("requested_date"))
 
 
-def known_code_set(dim_currency: DataFrame, limit: int = INLINE_CODE_LIMIT) -> list[str] | None:
-    """The dimension's distinct non-null short codes, if there are at most ``limit``."""
-    rows = (dim_currency.select("short_code").where(F.col("short_code").isNotNull())
-            .distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    return sorted(r.short_code for r in rows)
-
-
-def _bad_rate_flags(rows: DataFrame, dim_currency: DataFrame,
-                    inline_limit: int = INLINE_CODE_LIMIT) -> DataFrame:
-    """Add ``bad_rate`` (boolean) to rows with a ``rates`` entries array."""
-    codes = known_code_set(dim_currency, inline_limit)
-    has_bad = F.exists("rates", lambda e: e["kind"] == "bad")
-    if codes is not None:
-        code_array = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
-        flag = F.exists("rates", lambda e: (e["kind"] == "bad")
-                        & F.array_contains(code_array, e["currency_code"]))
-        return rows.withColumn("bad_rate", F.coalesce(F.when(has_bad, flag), F.lit(False)))
-    # Large dimension: explode only the rare bad entries and join them to the codes.
-    bad_ids = (rows.where(has_bad)
-               .select("snapshot_id", F.explode("rates").alias("e"))
-               .where(F.col("e.kind") == "bad")
-               .join(dim_currency.select(F.col("short_code").alias("code")).distinct(),
-                     F.col("e.currency_code") == F.col("code"), "left_semi")
-               .select("snapshot_id").distinct()
-               .withColumn("bad_rate", F.lit(True)))
-    return (rows.join(bad_ids, "snapshot_id", "left")
-            .withColumn("bad_rate", F.coalesce("bad_rate", F.lit(False))))
+def _bad_codes() -> Column:
+    bad = F.filter("rates", lambda e: e["kind"] == "bad")
+    return F.coalesce(F.transform(bad, lambda e: e["currency_code"]), F.array().cast("array<string>"))
+
+
+def _quotes_badly(dim_currency: DataFrame) -> Column:
+    """Whether a known code has a bad value; the known codes are one list, as long as the dimension."""
+    known = dim_currency.agg(F.collect_set("short_code").alias("codes")).scalar()
+    return F.coalesce(F.arrays_overlap("bad_codes", known), F.lit(False))
 
 
 def judge_snapshots(snapshots: DataFrame, dim_currency: DataFrame,
                     known_dates: DataFrame | None = None,
                     known_keys: Sequence[str] = (),
                     order: Sequence[str] = REQUESTED_ORDER,
-                    scope: Sequence[str] = (),
-                    inline_limit: int = INLINE_CODE_LIMIT) -> DataFrame:
+                    scope: Sequence[str] = ()) -> DataFrame:
     """Give each distinct snapshot its outcome (see the module doc).
 
     ``snapshots``: parsed, distinct rows (per ``scope`` when one is given).
@@ -132,8 +112,7 @@ def judge_snapshots(snapshots: DataFrame, dim_currency: DataFrame,
 
     Adds ``effective_date`` (NULL for the first five outcomes) and ``status``.
     """
-    flagged = _bad_rate_flags(snapshots.withColumn("pre_status", _pre_status()),
-                              dim_currency, inline_limit)
+    flagged = snapshots.withColumn("bad_rate", _quotes_badly(dim_currency))
     reached = F.col("pre_status").isNull() & ~F.col("bad_rate")
     rows = flagged.withColumn(
         "effective_date",
@@ -156,7 +135,7 @@ def judge_snapshots(snapshots: DataFrame, dim_currency: DataFrame,
                     | (F.row_number().over(first) > 1), F.lit("duplicate"))
               .otherwise(F.lit("loaded")))
     return (rows.withColumn("status", status)
-            .drop("pre_status", "bad_rate", "already_loaded"))
+            .drop("pre_status", "bad_codes", "bad_rate", "already_loaded"))
 
 
 def snapshot_quotes(judged: DataFrame, run_ts, statuses: Sequence[str] = QUOTABLE,

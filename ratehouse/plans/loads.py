@@ -17,6 +17,7 @@ the same ids; a run stopped before it was staged has written nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -37,6 +38,8 @@ from ratehouse.sources.warehouse import Warehouse
 
 LOAD_RUNS = "load_runs"
 
+log = logging.getLogger(__name__)
+
 
 class EmptyCatalogError(ValueError):
     """Raised when a load would run against a currency dimension with no rows."""
@@ -332,6 +335,65 @@ def complete_stopped_runs(warehouse: Warehouse) -> list[LoadResult]:
     return results
 
 
+def run_schedule(warehouse: Warehouse, requests: DataFrame, landed: DataFrame, catalogs: DataFrame,
+                 base: str = schemas.DEFAULT_BASE) -> DataFrame:
+    """Run the requested loads of one base in order of their clocks; returns the facts each adds.
+
+    Every run continues from what earlier ones stored and sees only what had
+    landed by its ``run_ts``.  A catalog that cannot be merged leaves the
+    dimension as it is.  A request without a day or clock, with an unknown mode, or
+    met by an empty dimension loads nothing.
+    """
+    from ratehouse.operators.catalog import CatalogError, catalog_load_into
+
+    warehouse.create_if_absent()
+    added = [warehouse.spark.createDataFrame([], schemas.FACT_EXCHANGE_RATE).withColumn("request_id", F.lit(0).cast("long"))]
+    due = requests.where((F.col("base") == base) & F.col("as_of").isNotNull() & F.col("run_ts").isNotNull())
+    for request in due.orderBy("run_ts", "request_id").collect():
+        had_landed = F.col("fetched_at") <= F.timestamp_seconds(F.lit(request.run_ts))
+        try:
+            catalog_load_into(warehouse, catalogs.where(had_landed), refresh=bool(request.refresh_catalog))
+        except CatalogError as error:
+            log.warning("request %s keeps the currency dimension: %s", request.request_id, error)
+        if request.mode not in ("resume", "gaps") or warehouse.table("dim_currency").isEmpty():
+            continue
+        params = LoadParams(request.as_of, request.run_ts, base, request.initial_date, request.mode)
+        result = run_load(warehouse, landed.where(had_landed), params)
+        added.append(result.new_facts.withColumn("request_id", F.lit(request.request_id)))
+    return reduce(DataFrame.unionByName, added).select("request_id", *schemas.FACT_EXCHANGE_RATE.fieldNames())
+
+
+def complete_stored_days(warehouse: Warehouse, landed: DataFrame, catalogs: DataFrame, run_ts: int,
+                         base: str = schemas.DEFAULT_BASE) -> DataFrame:
+    """Refresh the catalog, then add to stored days the facts they lack; returns those facts.
+
+    The first usable snapshot of each stored day is compared with the day's facts.
+    Stored rows never change.  New facts are staged and checked before they are
+    appended, and a further run finds nothing left to add.
+    """
+    from ratehouse.operators.catalog import catalog_load_into
+
+    complete_stopped_runs(warehouse)
+    catalog_load_into(warehouse, catalogs, refresh=True)
+    dim_currency, dim_date, fact = (warehouse.table(t) for t in ("dim_currency", "dim_date", "fact_exchange_rate"))
+    days = broadcast_if_small(dim_date.select("date_id", "date"))
+    judged = judge_snapshots(distinct_snapshots(parse_snapshots(landed.where(F.col("requested_base") == base))),
+                             dim_currency)
+    codes = broadcast_if_small(dim_currency.select("currency_id", "short_code"))
+    candidates = (snapshot_quotes(judged, run_ts, statuses=("loaded",))
+                  .join(broadcast_if_small(dim_date.groupBy("date").agg(F.min("date_id").alias("date_id"))), "date")
+                  .join(codes, F.col("currency_code") == F.col("short_code")))
+    stored = fact.join(days, "date_id").select("date", "currency_id")
+    lacking = candidates.join(stored, ["date", "currency_id"], "left_anti")
+    staged = f"{_stage_path(warehouse, uuid.uuid4().hex[:16])}/fact_exchange_rate"
+    number_rows_by_day(lacking, progress_of(dim_date, fact).max_fact_id, "date", ["pos", "currency_id"]) \
+        .select(*schemas.FACT_EXCHANGE_RATE.fieldNames()).write.parquet(staged)
+    new_facts = warehouse.spark.read.parquet(staged)
+    integrity.check_new_rows(dim_date.limit(0), new_facts, dim_date, dim_currency)
+    warehouse.append("fact_exchange_rate", new_facts)
+    return new_facts
+
+
 def default_params(spark: SparkSession, landed: DataFrame, mode: str = "resume",
                    base: str = schemas.DEFAULT_BASE) -> LoadParams:
     """Parameters that cover every landed day: ``as_of`` is the day after the last request."""
@@ -343,7 +405,7 @@ def default_params(spark: SparkSession, landed: DataFrame, mode: str = "resume",
 
 
 __all__ = ["LoadParams", "LoadPlan", "plan_load", "execute_load", "run_load",
-           "complete_stopped_runs", "missing_days", "days_with_facts", "progress_of",
+           "complete_stopped_runs", "run_schedule", "complete_stored_days", "missing_days", "days_with_facts", "progress_of",
            "default_params", "midnight_epoch_seconds"]
 
 

@@ -319,6 +319,41 @@ def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                  dim_date, fact, _catalogs(spark, tables_dir))
 
 
+def run_day_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.requests import run_day_outcomes as _outcomes
+    fact, dim_date, dim_currency = _star(spark, tables_dir)
+    return _outcomes(_requests(spark, tables_dir), _landed(spark, tables_dir), dim_currency,
+                     dim_date, fact, _catalogs(spark, tables_dir))
+
+
+def snapshot_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.requests import fetch_snapshots, recorded_service
+    fact, dim_date, _ = _star(spark, tables_dir)
+    return fetch_snapshots(_requests(spark, tables_dir), dim_date, fact,
+                           recorded_service(read_table(spark, tables_dir, "recorded_responses")))
+
+
+def scheduled_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = _Warehouse.copy_of(spark, tables_dir, "scheduled")
+    return _loads.run_schedule(warehouse, _requests(spark, tables_dir), _landed(spark, tables_dir),
+                               _catalogs(spark, tables_dir), base="USD")
+
+
+def stored_day_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = _Warehouse.copy_of(spark, tables_dir, "completion")
+    return _loads.complete_stored_days(warehouse, _landed(spark, tables_dir), _catalogs(spark, tables_dir),
+                                       run_ts=_run_clock(spark, tables_dir), base="USD")
+
+
+def warehouse_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.repair import repair_warehouse
+    return repair_warehouse(_Warehouse(spark, tables_dir), _Warehouse.empty(spark, "repaired"))
+
+
+def consolidated_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landing.consolidated_rates(_judged_empty_warehouse(spark, tables_dir), ref="USD")
+
+
 # ---- streams -------------------------------------------------------------------------
 
 def landed_stream(spark: SparkSession, tables_dir: str) -> "SnapshotStream":
