@@ -13,10 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm.frames import column
+from ratehouse.functions.joins import broadcast_if_small
+from ratehouse.llm.frames import column, staged
 
 # Shorter payloads are always stored in full: a revisit record would save nothing.
 LEAST_BYTES = 100
+# Up to this many repeated payloads (about 150 bytes each) their digests are sent
+# to the pages; beyond it the pages are shuffled by digest.
+REPEATED_LIMIT = 500_000
 END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = {"WARC-Type": "record_type", "WARC-Target-URI": "url", "WARC-Payload-Digest": "payload_digest",
@@ -36,8 +40,9 @@ def resolve_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url
                         F.octet_length(body).cast("long").alias("payload_bytes"), body.alias("payload"))
     first = (rows.where((F.col("payload_bytes") >= LEAST_BYTES) & F.col("page_id").isNotNull())
              .groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    first = broadcast_if_small(staged(first.drop("n"), "repeated-payloads"), REPEATED_LIMIT)
     revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
-    return (rows.join(first.drop("n"), "payload_digest", "left")
+    return (rows.join(first, "payload_digest", "left")
             .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
             .withColumn("refers_to", F.when(revisit, F.col("first")))
             .withColumn("payload", F.when(~revisit, F.col("payload"))).drop("first"))
