@@ -54,8 +54,7 @@ def sampled_rate_audit(fact: DataFrame, dim_currency: DataFrame, fraction: float
     """
     values = ["fact_id", "date_id", "currency_id", "rate", "base_currency", "timestamp"]
     fact = fact.withColumn("copy", F.row_number().over(Window.partitionBy(*values).orderBy("fact_id")))
-    draw = F.abs(F.xxhash64(F.lit(seed), "fact_id", "date_id", "currency_id", "rate",
-                            "base_currency", "timestamp", "short_code", "copy")) % 1_000_000_007
+    draw = F.pmod(F.xxhash64(F.lit(seed), *values, "short_code", "copy"), F.lit(1_000_000_007))
     return (fact.join(broadcast_if_small(dim_currency.select("currency_id", "short_code")), "currency_id")
             .where(draw < F.lit(int(fraction * 1_000_000_007)))
             .select("fact_id", "date_id", F.col("short_code").alias("currency_code"), "rate"))

@@ -45,13 +45,22 @@ def _lags(landed: DataFrame) -> DataFrame:
 
 
 def fetch_latency(landed: DataFrame) -> DataFrame:
-    """Fetch delay per base and requested year; the median is the lower middle value."""
-    lags = _lags(landed)
-    return (lags.groupBy("requested_base", F.year("requested_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("requests"),
+    """Fetch delay per base and requested year; the median is the lower middle value.
+
+    Equal delays are counted first, and a running sum over the sorted counts finds
+    the median, so that no group's delays have to fit in memory.
+    """
+    group = ("requested_base", "year")
+    counts = (_lags(landed).groupBy("requested_base", F.year("requested_date").alias("year"), "lag_hours")
+              .agg(F.count(F.lit(1)).alias("n")))
+    ordered = Window.partitionBy(*group).orderBy("lag_hours")
+    ranked = (counts.withColumn("upto", F.sum("n").over(ordered))
+              .withColumn("total", F.sum("n").over(Window.partitionBy(*group))))
+    return (ranked.groupBy(*group)
+            .agg(F.sum("n").alias("requests"),
                  F.min("lag_hours").alias("min_lag"), F.max("lag_hours").alias("max_lag"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_hours)").alias("median_lag"),
-                 F.count(F.when(F.col("lag_hours") > LATE_HOURS, 1)).alias("late_requests")))
+                 F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("lag_hours"))).alias("median_lag"),
+                 F.sum(F.when(F.col("lag_hours") > LATE_HOURS, F.col("n")).otherwise(0)).alias("late_requests")))
 
 
 def refetch_conflicts(quotes: DataFrame) -> DataFrame:

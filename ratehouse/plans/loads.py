@@ -429,5 +429,6 @@ def run_multi_base_load(spark: SparkSession, landed: DataFrame, dim_currency: Da
              .select("date", F.col("requested_base").alias("base"), "currency_code", "currency_id",
                      "rate", "timestamp"))
     facts.write.partitionBy("base").parquet(f"{root}/facts")
-    return spark.read.parquet(f"{root}/facts").select("date", "base", "currency_code",
+    # The declared schema keeps bases as text and lets a load without facts be read.
+    return spark.read.schema(facts.schema).parquet(f"{root}/facts").select("date", "base", "currency_code",
                                                       "currency_id", "rate", "timestamp")

@@ -356,46 +356,48 @@ def consolidated_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- streams -------------------------------------------------------------------------
 
-def landed_stream(spark: SparkSession, tables_dir: str) -> "SnapshotStream":
-    """Run the stream over everything that has landed; its methods give the outputs."""
+def landed_stream(spark: SparkSession, tables_dir: str, *outputs: str) -> "SnapshotStream":
+    """Run the stream over everything that has landed; its methods give the ``outputs`` (default: all)."""
     from ratehouse.session import new_work_path
     from ratehouse.streaming import SnapshotStream
+    from ratehouse.streaming.snapshots import OUTPUTS
     root = new_work_path(spark, "stream")
     params = _loads.default_params(spark, _landed(spark, tables_dir))
     # The pattern matches one file or a folder of part files alike.
     source = table_path(tables_dir, "rate_fetche[s]")
     stream = SnapshotStream(spark, source, f"{root}/out",
                             f"{root}/checkpoint", read_table(spark, tables_dir, "dim_currency"),
-                            base="USD", run_ts=params.run_ts, as_of=params.as_of)
+                            base="USD", run_ts=params.run_ts, as_of=params.as_of,
+                            outputs=outputs or OUTPUTS)
     return stream.run()
 
 
 def streaming_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).loaded_facts()
+    return landed_stream(spark, tables_dir, "status", "facts").loaded_facts()
 
 
 def streaming_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).status_counts()
+    return landed_stream(spark, tables_dir, "status").status_counts()
 
 
 def streaming_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).latest_rates()
+    return landed_stream(spark, tables_dir, "latest").latest_rates()
 
 
 def streaming_late_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).late_snapshots()
+    return landed_stream(spark, tables_dir, "late").late_snapshots()
 
 
 def streaming_landing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).landing()
+    return landed_stream(spark, tables_dir, "landing").landing()
 
 
 def streaming_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).daily_quotes()
+    return landed_stream(spark, tables_dir, "daily").daily_quotes()
 
 
 def streaming_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream(spark, tables_dir).unmatched_codes()
+    return landed_stream(spark, tables_dir, "unmatched").unmatched_codes()
 
 
 # ---- series, co-movement and models ------------------------------------------------
