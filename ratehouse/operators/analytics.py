@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import month_start, ratio
 from ratehouse.functions.joins import broadcast_if_small
+from ratehouse.session import staged
 
 MAJOR_CODES = ("EUR", "GBP", "JPY", "CHF", "CAD")
 
@@ -105,8 +106,13 @@ def latest_rate_per_currency(fact: DataFrame, dim_date: DataFrame,
 
 def rebased_rates(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
                   new_base: str = "EUR") -> DataFrame:
-    """Every loaded rate restated against ``new_base`` on the days it is quoted."""
-    base_side = _quotes_of(fact, dim_currency, new_base, "base").drop("currency_base")
+    """Every loaded rate restated against ``new_base`` on the days it is quoted.
+
+    The series of ``new_base`` is about as long as the calendar, so it is sent to the
+    facts after a size check rather than shuffling all facts by day.
+    """
+    series = _quotes_of(fact, dim_currency, new_base, "base").drop("currency_base")
+    base_side = broadcast_if_small(staged(series, "base-series"))
     return (fact.select("date_id", "currency_id", "rate")
             .join(_codes(dim_currency), "currency_id")
             .join(base_side, "date_id")
@@ -140,7 +146,8 @@ def cross_rate_matrix(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFr
               .agg(F.max_by("rate", "fact_id").alias("rate")))
     src = quotes.select("chosen_day", F.col("code").alias("from_code"), F.col("rate").alias("from_rate"))
     dst = quotes.select("chosen_day", F.col("code").alias("to_code"), F.col("rate").alias("to_rate"))
-    return (src.join(dst, "chosen_day")
+    # One row per code of one day, so every task can hold the other side.
+    return (src.join(F.broadcast(dst), "chosen_day")
             .where(~F.col("from_code").eqNullSafe(F.col("to_code")))
             .select("from_code", "to_code", (F.col("to_rate") / F.col("from_rate")).alias("rate")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.joins import broadcast_if_small
 from ratehouse.operators.series import rate_series
-from ratehouse.session import new_work_path
+from ratehouse.session import staged
 
 
 def rate_forecast(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame,
@@ -77,12 +77,6 @@ def rate_anomaly_model(returns: DataFrame, train_days: int = 365 * 3,
                          "train_points", "z", (F.abs("z") > threshold).alias("anomalous"))
 
 
-def _kept(df: DataFrame, label: str) -> DataFrame:
-    path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def return_factors(returns: DataFrame, k: int = 3, iterations: int = 8) -> DataFrame:
     """Principal factors of standardised returns: loadings and explained share.
 
@@ -94,16 +88,16 @@ def return_factors(returns: DataFrame, k: int = 3, iterations: int = 8) -> DataF
     """
     stats = returns.groupBy("currency_id").agg(F.avg("log_return").alias("m"), F.stddev_pop("log_return").alias("s"))
     z = F.when(F.col("s") > 0, (F.col("log_return") - F.col("m")) / F.col("s")).otherwise(0.0)
-    rest = _kept(returns.join(stats, "currency_id").select("date", "currency_id", z.alias("z")), "factor-returns")
+    rest = staged(returns.join(stats, "currency_id").select("date", "currency_id", z.alias("z")), "factor-returns")
     total = rest.agg(F.sum(F.col("z") * F.col("z"))).first()[0] or 0.0
     out = []
     for factor in range(1, k + 1):
         start = 1 + F.pmod(F.xxhash64("currency_id", F.lit(factor)), F.lit(1000)) / 1000
-        loadings = _kept(rest.select("currency_id").distinct().withColumn("loading", start), "loadings")
+        loadings = staged(rest.select("currency_id").distinct().withColumn("loading", start), "loadings")
         for _ in range(iterations):
             values = (rest.join(loadings, "currency_id").groupBy("date")
                       .agg(F.try_divide(F.sum(F.col("z") * F.col("loading")), F.sum(F.col("loading") ** 2)).alias("value")))
-            raw = _kept(rest.join(values, "date").groupBy("currency_id").agg(
+            raw = staged(rest.join(values, "date").groupBy("currency_id").agg(
                 F.coalesce(F.try_divide(F.sum(F.col("z") * F.col("value")), F.sum(F.col("value") ** 2)), F.lit(0.0))
                 .alias("loading")), "loadings")
             norm, most = raw.agg(F.sqrt(F.sum(F.col("loading") ** 2)), F.max_by("loading", F.abs("loading"))).first()
@@ -113,7 +107,7 @@ def return_factors(returns: DataFrame, k: int = 3, iterations: int = 8) -> DataF
                   .agg(F.coalesce(F.try_divide(F.sum(F.col("z") * F.col("loading")), F.sum(F.col("loading") ** 2)),
                                   F.lit(0.0)).alias("value")))
         before = rest.agg(F.sum(F.col("z") * F.col("z"))).first()[0] or 0.0
-        rest = _kept(rest.join(loadings, "currency_id").join(values, "date")
+        rest = staged(rest.join(loadings, "currency_id").join(values, "date")
                      .select("date", "currency_id", (F.col("z") - F.col("loading") * F.col("value")).alias("z")),
                      "factor-returns")
         after = rest.agg(F.sum(F.col("z") * F.col("z"))).first()[0] or 0.0

@@ -33,7 +33,7 @@ from ratehouse.operators import integrity
 from ratehouse.operators.keys import number_dates, number_rows_by_day
 from ratehouse.operators.snapshots import (distinct_snapshots, judge_snapshots,
                                            parse_snapshots, snapshot_quotes)
-from ratehouse.session import new_work_path
+from ratehouse.session import staged
 from ratehouse.sources.warehouse import Warehouse
 
 LOAD_RUNS = "load_runs"
@@ -156,9 +156,7 @@ def plan_load(spark: SparkSession, landed: DataFrame, dim_currency: DataFrame,
                         & (F.col("requested_date") <= F.lit(last)))
     if mode == "gaps":
         # One row per calendar day; written once so that the facts are scanned once.
-        path = new_work_path(spark, "days-with-facts")
-        days_with_facts(dim_date, fact).write.parquet(path)
-        with_facts = spark.read.parquet(path)
+        with_facts = staged(days_with_facts(dim_date, fact), "days-with-facts")
         if pending is None:
             pending = _calendar(spark, first, last).join(with_facts, "date", "left_anti")
     if pending is None:

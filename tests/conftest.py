@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import os
+import random
 import tempfile
 
 import duckdb
@@ -29,6 +30,20 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def returns(spark):
+    """Four currencies that follow one signal, two with their own noise, one new at the end."""
+    rng = random.Random(3)
+    rows = []
+    for k in range(400):
+        signal = rng.gauss(0, 0.01)
+        for c in range(6):
+            value = signal * (1 + c) * (-1 if c == 2 else 1) + rng.gauss(0, 0.001) if c < 4 else rng.gauss(0, 0.01)
+            rows.append((c, f"X{c}", dt.date(2020, 1, 1) + dt.timedelta(days=k), value))
+    rows.append((9, "NEW", dt.date(2020, 1, 1) + dt.timedelta(days=399), 0.5))
+    return spark.createDataFrame(rows, "currency_id long, currency_code string, date date, log_return double")
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

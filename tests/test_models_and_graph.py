@@ -3,10 +3,8 @@
 import datetime as dt
 import math
 import os
-import random
 
 import numpy as np
-import pytest
 
 from ratehouse.operators.comovement import rate_correlation
 from ratehouse.operators.graph import conversion_paths
@@ -26,20 +24,6 @@ def test_path_of_seventy_conversions(spark):
     assert got == {f"C{k}": k for k in range(71)}
 
 
-@pytest.fixture(scope="module")
-def returns(spark):
-    """Four currencies that follow one signal, two with their own noise, one new at the end."""
-    rng = random.Random(3)
-    rows = []
-    for k in range(400):
-        signal = rng.gauss(0, 0.01)
-        for c in range(6):
-            value = signal * (1 + c) * (-1 if c == 2 else 1) + rng.gauss(0, 0.001) if c < 4 else rng.gauss(0, 0.01)
-            rows.append((c, f"X{c}", DAY + dt.timedelta(days=k), value))
-    rows.append((9, "NEW", DAY + dt.timedelta(days=399), 0.5))
-    return spark.createDataFrame(rows, "currency_id long, currency_code string, date date, log_return double")
-
-
 def test_first_factor_matches_eigenvector(returns):
     pdf = returns.where("currency_id < 9").toPandas().pivot(index="date", columns="currency_id", values="log_return")
     values, vectors = np.linalg.eigh(np.corrcoef(pdf.to_numpy().T))
