@@ -120,6 +120,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
 
     files = spark.read.format("binaryFile").load(path).select("content")
     records = files.mapInArrow(parse, ", ".join(f"{n} {'long' if n in numbers else 'string'}" for n in names))
+    if not payloads:
+        # Headers are small: written once, they spare two more readings of the archives.
+        records = staged(records, "archive-headers")
     responses = records.where("record_type = 'response'")
     originals = (responses.where("page_id is not null")
                  .select(F.col("page_id").alias("refers_to"), "payload_digest", *full)
