@@ -5,14 +5,16 @@ of many hash functions the few labelled runs with the smallest hashes are kept
 in the order in which they stand in the text, so a sketch agrees when two texts
 share runs *and their order*: it follows edit similarity, not just overlap.
 Texts with a common sketch are candidates, and a word-by-word alignment within a
-band of diagonals decides.
+band of diagonals decides.  Most links are found by aligning with a few hubs;
+texts that hubs leave apart are then compared with each other, unless their
+counts of words alone show that they differ too much.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.joins import broadcast_if_small
@@ -23,6 +25,9 @@ from ratehouse.llm.words import folded, shingle_hashes, word_hashes
 RUN = 5
 SKETCHES = 32
 PICKS = 3
+BUCKETS = 1024
+# Texts of a block; blocks of texts with a common sketch are compared pairwise.
+BLOCK = 512
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -123,6 +128,70 @@ def _verified(limit: float):
     return run
 
 
+def word_bag(words: np.ndarray) -> bytes:
+    """How many words of a text fall into each of ``BUCKETS`` classes, up to 255."""
+    return np.minimum(np.bincount((words % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
+def alike_bags(bags: np.ndarray, sizes: np.ndarray, groups: np.ndarray, sides: np.ndarray, limit: float) -> list[tuple[int, int]]:
+    """Pairs of texts of different groups that may be near duplicates by their word bags.
+
+    An edit moves at most one word out of a bag and one into it, so the surplus
+    of either bag is a lower bound for the edits, and no near duplicate is lost.
+    With two ``sides``, only pairs across them are compared.
+    """
+    sums, across, out = bags.sum(axis=1, dtype=np.int64), sides.min() != sides.max(), []
+    for i in range(len(bags) - 1):
+        most = (1 - limit) * np.maximum(sizes[i], sizes[i + 1:]) + 1e-9
+        fits = (groups[i + 1:] != groups[i]) & (np.abs(sizes[i + 1:] - sizes[i]) <= most)
+        if across:
+            fits &= sides[i + 1:] != sides[i]
+        others = np.flatnonzero(fits)
+        if len(others):
+            at = others + i + 1
+            surplus = np.maximum(sums[i], sums[at]) - np.minimum(bags[i], bags[at]).sum(axis=1, dtype=np.int64)
+            out += [(i, k) for k in at[surplus <= most[others]].tolist()]
+    return out
+
+
+def _alike(limit: float):
+    """Compare the texts of every block pair; rows come sorted by ``mark``, ``low`` and ``high``."""
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = rows[["mark", "low", "high"]].to_numpy()
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
+        node, size, group, side = (rows[c].to_numpy() for c in ("node", "size", "group", "side"))
+        found = []
+        for start, end in zip(cuts, cuts[1:]):
+            part = slice(start, end)
+            bags = np.frombuffer(b"".join(rows["bag"].iloc[part]), dtype=np.uint8).reshape(-1, BUCKETS)
+            found += [(node[start + i], node[start + k]) for i, k in alike_bags(bags, size[part], group[part], side[part], limit)]
+        return pd.DataFrame({"node": [x for x, _ in found], "hub": [y for _, y in found]}, dtype="int64")
+
+    def run(batches):
+        rest = None
+        for pdf in batches:
+            rest = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
+            last = (rest[["mark", "low", "high"]] == rest[["mark", "low", "high"]].iloc[-1]).all(axis=1).to_numpy()
+            if not last.all():
+                yield compared(rest[~last])
+                rest = rest[last].reset_index(drop=True)
+        if rest is not None:
+            yield compared(rest)
+
+    return run
+
+
+def _bags(texts: list) -> dict[str, list]:
+    words = [word_hashes(folded(t)) for t in texts]
+    return {"size": [len(w) for w in words], "bag": [word_bag(w) for w in words]}
+
+
+def _node(key: Column) -> Column:
+    """The number of a text, from its digest."""
+    return F.conv(F.substring(key, 1, 15), 16, 10).cast("long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", limit: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``group_id``, ``kept``, ``text_key`` and ``group_key``.
 
@@ -135,36 +204,73 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts of fewer than five words are one run.
 
     Equal texts are compared once.  Within a set of texts that share a sketch,
-    each is aligned with two of them, chosen differently for every sketch: work
-    grows with the number of members, not of pairs, and groups join up over all
-    the sketches.
+    each is aligned with two of them, chosen differently for every sketch.  Sets
+    that this leaves in several groups are aligned with the member that shares
+    the most sketches, such as the original of many copies.  What is then still
+    apart is compared in full: all pairs of different groups in a set, in blocks,
+    first by word counts and then by alignment.  So any two texts with a common
+    sketch end in one group if they are near duplicates.
     """
     keyed = docs.select(column(doc_id).cast("long").alias("doc_id"), F.coalesce(column(text), F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.md5(F.col("text").cast("binary")))
     rows = staged(append_columns(keyed, "text", {"sketches": "array<bigint>"}, lambda texts: {
         "sketches": [order_sketches(word_hashes(folded(t))) for t in texts]}).drop("text"), "text-sketches")
     kinds = staged(rows.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("sketches").alias("sketches"))
-                   .withColumn("node", F.conv(F.substring("text_key", 1, 15), 16, 10).cast("long")), "text-kinds")
+                   .withColumn("node", _node(F.col("text_key"))), "text-kinds")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        needed = nodes.distinct().join(kinds.select("node", "text_key", F.col("first").alias("doc_id")), "node")
+        needed = staged(needed.withColumn("name", node_name(F.col("doc_id"), F.col("text_key"))), "text-needed")
+        same = keyed["text_key"] == needed["text_key"]
+        return (keyed.join(broadcast_if_small(needed), same & keyed["doc_id"].eqNullSafe(needed["doc_id"]))
+                .select("node", "name", "text"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
+        pairs = staged(pairs.distinct(), "text-pairs")
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        return (pairs.join(texts.withColumnRenamed("node", "a"), "a")
+                .join(texts.select(F.col("node").alias("b"), F.col("name").alias("other"), F.col("text").alias("other_text")), "b")
+                .select("name", "text", "other", "other_text")
+                .mapInPandas(_verified(limit), "name string, other string"))
+
+    def apart(members: DataFrame, parts: DataFrame) -> DataFrame:
+        """Members of sets in several groups: ``node``, ``mark``, ``group`` and the set's size ``n``."""
+        groups = parts.select(_node(F.split("node", ":")[1]).alias("node"), _node(F.split("component", ":")[1]).alias("group"))
+        grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        grouped = grouped.select("node", "group", F.explode("marks").alias("mark"))
+        # Of up to three texts, all pairs have been aligned with the first hubs.
+        several = (grouped.groupBy("mark").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+                   .where("n > 3 and low < high").select("mark", "n"))
+        return staged(grouped.join(several, "mark"), "text-apart")
+
     marks = kinds.select("node", F.posexplode("sketches").alias("sketch", "mark"))
     turned = F.col("node").bitwiseXOR(F.xxhash64("sketch"))
     hubs = (marks.groupBy("sketch", "mark").agg(F.min(turned).alias("low"), F.max(turned).alias("high"))
             .where("low < high"))
     pairs = (marks.join(hubs, ["sketch", "mark"])
              .select("node", F.explode(F.array("low", "high")).alias("hub"), "sketch")
-             .select("node", F.col("hub").bitwiseXOR(F.xxhash64("sketch")).alias("hub"))
-             .where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")))
-    pairs = staged(pairs.distinct(), "text-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        kinds.select("node", "text_key", F.col("first").alias("doc_id")), "node")
-    needed = staged(needed.withColumn("name", node_name(F.col("doc_id"), F.col("text_key"))), "text-needed")
-    same = keyed["text_key"] == needed["text_key"]
-    texts = (keyed.join(broadcast_if_small(needed), same & keyed["doc_id"].eqNullSafe(needed["doc_id"]))
-             .select("node", "name", "text"))
-    links = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
-             .join(texts.select(F.col("node").alias("b"), F.col("name").alias("other"), F.col("text").alias("other_text")), "b")
-             .select("name", "text", "other", "other_text")
-             .mapInPandas(_verified(limit), "name string, other string"))
-    parts = connected_components(links, "name", "other")
+             .select("node", F.col("hub").bitwiseXOR(F.xxhash64("sketch")).alias("hub")))
+    parts = staged(connected_components(linked(pairs), "name", "other"), "text-parts")
+
+    left = apart(kinds.select("node", F.col("sketches").alias("marks")), parts)
+    if not left.isEmpty():
+        shared = left.groupBy("node").agg(F.sum("n").alias("shared"))
+        best = left.join(shared, "node").groupBy("mark").agg(F.max(F.struct("shared", "node", "group")).alias("best"))
+        pairs = left.join(best, "mark").where("group != best.group").select("node", F.col("best.node").alias("hub"))
+        stars = parts.select(F.col("node").alias("name"), F.col("component").alias("other"))
+        parts = staged(connected_components(stars.unionByName(linked(pairs)), "name", "other"), "text-parts")
+        left = apart(left.groupBy("node").agg(F.collect_list("mark").alias("marks")), parts)
+    if not left.isEmpty():
+        bags = append_columns(texts_of(left.select("node")), "text", {"size": "bigint", "bag": "binary"}, _bags).select("node", "size", "bag")
+        blocks = F.ceil(F.col("n") / BLOCK)
+        dealt = (left.withColumn("side", F.pmod("node", blocks))
+                 .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+                 .select("node", "group", "mark", "side", F.least("side", "with").alias("low"), F.greatest("side", "with").alias("high")))
+        pairs = (dealt.join(staged(bags, "text-bags"), "node").repartition("mark", "low", "high")
+                 .sortWithinPartitions("mark", "low", "high").mapInPandas(_alike(limit), "node long, hub long"))
+        stars = parts.select(F.col("node").alias("name"), F.col("component").alias("other"))
+        parts = connected_components(stars.unionByName(linked(pairs)), "name", "other")
     groups = (kinds.select("text_key", node_name(F.col("first"), F.col("text_key")).alias("node"))
               .join(parts, "node", "left").withColumn("group", F.coalesce("component", "node")))
     return (rows.select("doc_id", "text_key").join(groups.select("text_key", "group"), "text_key")

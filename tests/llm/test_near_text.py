@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from ratehouse.llm.near_text import banded_edits, drop_near_duplicates, near_duplicates
+from ratehouse.llm.near_text import alike_bags, banded_edits, drop_near_duplicates, near_duplicates, word_bag
 
 
 def edits(a, b):
@@ -54,6 +54,42 @@ def test_groups(spark):
     assert left.columns == df.columns and sorted(r[0] for r in left.collect()) == sorted(want.values())
 
 
+def test_copies_that_resemble_only_the_original(spark):
+    rng = random.Random(8)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    original = fresh(200)
+    rows = [(0, " ".join(original))]
+    for k in range(1, 1001):
+        copy = list(original)
+        for at in sorted(rng.sample(range(200), 4), reverse=True):
+            copy[at:at] = fresh(10)
+        rows.append((k, " ".join(copy)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert {r["group_id"] for r in near_duplicates(df).collect()} == {0}
+
+
+def test_pairs_within_a_large_set(spark):
+    """Texts with a long passage in common, of which only some pairs are near duplicates."""
+    rng = random.Random(9)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, rows = fresh(120), []
+    for k in range(0, 1200, 2):
+        own = fresh(60)
+        rows += [(k, " ".join(passage + own)), (k + 1, " ".join(passage + own[:35] + fresh(25)))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicates(df).collect()} == {k: k - k % 2 for k, _ in rows}
+
+
+def test_word_bags_keep_every_near_duplicate():
+    rng = random.Random(10)
+    for _ in range(300):
+        a = [rng.randrange(40) for _ in range(rng.randrange(1, 40))]
+        b = [rng.randrange(40) if rng.random() < 0.15 else x for x in a if rng.random() < 0.9] or [1]
+        bags = np.stack([np.frombuffer(word_bag(np.array(x, np.uint64)), np.uint8) for x in (a, b)])
+        found = alike_bags(bags, np.array([len(a), len(b)]), np.array([1, 2]), np.array([0, 0]), 0.8)
+        assert found or edits(a, b) > 0.2 * max(len(a), len(b))
+
+
 def test_null_ids_and_empty_table(spark):
     text = "one two three four five six seven eight nine ten eleven"
     df = spark.createDataFrame([(None, text), (None, text), (4, text + " twelve"), (4, "other words"), (None, "alone here")],
