@@ -3,8 +3,8 @@
 A page can be reached under several addresses: it may name a canonical one,
 refresh to another, or differ only in scheme, ``www.``, query or fragment.
 Addresses joined by such links are equivalent, and a block of one of them also
-holds for those that no rule judges.  An address that a rule allows stays
-allowed, and passes no block on.
+holds for those that no rule judges, whether or not the blocked one is a page
+of the table.  An address that a rule allows stays allowed, and passes no block on.
 """
 
 from __future__ import annotations
@@ -60,9 +60,27 @@ def judge_by_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host", "path").agg(best.alias("best")).select("host", "path", "best.rule", "best.ruling")
 
 
+def _plain(path: Column) -> Column:
+    """A path without ``.`` and ``..`` steps."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.when(F.contains(path, F.lit("/.")), F.array_join(walked, "/")).otherwise(path)
+
+
 def _address(url: Column) -> Column:
     """An address without scheme, ``www.``, query, fragment and closing slash."""
-    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/+$", ""))
+    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(_plain(path_of(url)), "/+$", ""))
+
+
+def _resolved(target: Column, url: Column) -> Column:
+    """The full address of a link on the page ``url``; null for an empty one or another kind, such as ``mailto:``."""
+    site = F.concat(F.lit("http://"), host_of(url))
+    return (F.when(target == "", F.lit(None))
+            .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+            .when(F.regexp_like(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*://")), target))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame = RULES,
@@ -78,25 +96,29 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFr
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(list(rules), "verdict string, host string, path string")
-    target = F.coalesce(F.nullif(F.regexp_extract(column(html), CANONICAL, 1), F.lit("")),
-                        F.nullif(F.regexp_extract(column(html), REFRESH, 1), F.lit("")))
-    absolute = (F.when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
-                .when(F.startswith(target, F.lit("/")), F.concat(F.lit("http://"), host_of(column(url)), target))
-                .when(F.contains(target, F.lit("://")), target))
-    at = staged(pages.select(column(url).alias("url"), absolute.alias("target")).where(F.contains("url", F.lit("://")))
-                .groupBy("url").agg(F.collect_set("target").alias("targets"))
-                .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}), "page-addresses")
-    ruled = at.join(judge_by_rules(at, rules), ["host", "path"], "left")
-    # Allowed pages stand apart, so no block passes through them.
-    open_ = staged(ruled.where("ruling is null or ruling = 'block'").select(
-        "url", "ruling", _address(F.col("url")).alias("address"), F.transform("targets", _address).alias("targets")), "page-aliases")
-    links = open_.select("address", F.explode("targets").alias("target"))
-    parts = connected_components(links, "address", "target")
-    grouped = open_.join(parts.withColumnRenamed("node", "address"), "address", "left").withColumn(
-        "alias", F.coalesce("component", "address"))
-    blocked = grouped.where("ruling = 'block'").select("alias").distinct().withColumn("passed", F.lit(True))
-    verdicts = (ruled.select("url", "host", "path", "rule", "ruling")
-                .join(grouped.join(blocked, "alias").select("url", "passed"), "url", "left")
+    tags = F.array(F.coalesce(*[F.nullif(F.regexp_extract(column(html), tag, 1), F.lit("")) for tag in (CANONICAL, REFRESH)], F.lit("")))
+    at = staged(pages.select(column(url).alias("url"), tags.alias("tags")).where(F.contains("url", F.lit("://")))
+                .select("url", F.array_compact(F.transform("tags", lambda t: _resolved(t, F.col("url")))).alias("targets"))
+                .groupBy("url").agg(F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets"))
+                .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")), "address": _address(F.col("url"))}),
+                "page-addresses")
+    linked = at.select(F.explode("targets").alias("url")).distinct()
+    linked = linked.select(host_of(F.col("url")).alias("host"), _plain(path_of(F.col("url"))).alias("path"), _address(F.col("url")).alias("address"))
+    places = at.select("host", "path", "address").unionByName(linked)
+    rulings = staged(judge_by_rules(places, rules), "page-rulings")
+    ruled = at.join(rulings, ["host", "path"], "left")
+    known = staged(places.join(rulings, ["host", "path"]).groupBy("address").agg(
+        F.max(F.col("ruling") == "block").alias("blocked")), "ruled-addresses")
+    # Allowed addresses stand apart, so no block passes through them.
+    allowed = known.where("not blocked").select("address")
+    links = (at.select("address", F.explode("targets").alias("target")).join(allowed, "address", "leftanti")
+             .select("address", _address(F.col("target")).alias("target"))
+             .join(allowed.withColumnRenamed("address", "target"), "target", "leftanti"))
+    parts = staged(connected_components(links, "address", "target").withColumnRenamed("node", "address"), "page-aliases")
+    alias = F.coalesce("component", "address").alias("alias")
+    blocked = known.where("blocked").join(parts, "address", "left").select(alias).distinct().withColumn("passed", F.lit(True))
+    verdicts = (ruled.join(parts, "address", "left").select("url", "host", "path", "rule", "ruling", alias)
+                .join(blocked, "alias", "left")
                 .select(F.col("url").alias("__url"), "host", "path", "rule", F.coalesce(
                     "ruling", F.when(F.col("passed"), "block"), F.lit("allow")).alias("verdict")))
     rest = without(pages, ["host", "path", "rule", "verdict"])

@@ -30,6 +30,17 @@ def test_rules_and_aliases(spark):
     assert filter_urls(df.limit(0)).count() == 0
 
 
+def test_blocks_from_link_targets(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        ("http://one.net/a", canonical.format("http://shop.com/de/7"), "block"),
+        ("http://two.net/a", canonical.format("http://shop.com/fr/7"), "allow"),
+        ("http://shop.com/de/8", canonical.format("http://shop.com/fr/7"), "block"),
+    ]
+    df = spark.createDataFrame([p[:2] for p in pages], "url string, html string")
+    assert {r["url"]: r["verdict"] for r in filter_urls(df).collect()} == {u: v for u, _, v in pages}
+
+
 def test_archives(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(5, "u\r\n5", long), (3, "u3", long), (9, None, long), (1, "u1", "tiny"), (2, "u2", "tiny"), (4, "u4", None),
