@@ -80,7 +80,10 @@ def _resolved(target: Column, url: Column) -> Column:
     return (F.when(target == "", F.lit(None))
             .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
             .when(F.startswith(target, F.lit("/")), F.concat(site, target))
-            .when(F.regexp_like(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*://")), target))
+            .when(F.regexp_like(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*://")), target)
+            .when(F.regexp_like(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), F.lit(None))
+            .when(F.regexp_like(target, F.lit("^[?#]")), F.concat(site, path_of(url), target))
+            .otherwise(F.concat(site, F.lit("/"), F.regexp_replace(path_of(url), "^/|[^/]*$", ""), target)))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame = RULES,
@@ -89,14 +92,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFr
 
     A page that no rule fits is blocked if one of its aliases is blocked by a
     rule, else allowed.  Links are read from canonical and refresh tags anywhere
-    in the page; relative ones start at the page's own host.  A null address, or
+    in the page, one of each; relative ones start at the page's own address.  A null address, or
     one without ``://``, has an empty host and path, fits no rule, has no alias
     and is allowed.
     """
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(list(rules), "verdict string, host string, path string")
-    tags = F.array(F.coalesce(*[F.nullif(F.regexp_extract(column(html), tag, 1), F.lit("")) for tag in (CANONICAL, REFRESH)], F.lit("")))
+    tags = F.array(*[F.coalesce(F.regexp_extract(column(html), tag, 1), F.lit("")) for tag in (CANONICAL, REFRESH)])
     at = staged(pages.select(column(url).alias("url"), tags.alias("tags")).where(F.contains("url", F.lit("://")))
                 .select("url", F.array_compact(F.transform("tags", lambda t: _resolved(t, F.col("url")))).alias("targets"))
                 .groupBy("url").agg(F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets"))

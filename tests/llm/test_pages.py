@@ -36,6 +36,12 @@ def test_blocks_from_link_targets(spark):
         ("http://one.net/a", canonical.format("http://shop.com/de/7"), "block"),
         ("http://two.net/a", canonical.format("http://shop.com/fr/7"), "allow"),
         ("http://shop.com/de/8", canonical.format("http://shop.com/fr/7"), "block"),
+        ("http://three.net/a", canonical.format("http://three.net/a") + refresh.format("http://shop.com/de/9"), "block"),
+        ("http://four.net/x/y/a", canonical.format("next.html"), "block"),
+        ("http://four.net/x/y/next.html", refresh.format("../../b"), "block"),
+        ("http://four.net/b", refresh.format("http://shop.com/fr/../de/"), "block"),
+        ("http://five.net", canonical.format("mailto:a@shop.com"), "allow"),
+        ("http://six.net/a", canonical.format("?page=1"), "allow"),
     ]
     df = spark.createDataFrame([p[:2] for p in pages], "url string, html string")
     assert {r["url"]: r["verdict"] for r in filter_urls(df).collect()} == {u: v for u, _, v in pages}
