@@ -4,12 +4,13 @@ Exact phrases are looked up word by word.  Longer notices are searched with up
 to ``k`` character edits: a notice is cut into ``k + 1`` pieces, of which one at
 least must occur unchanged (the pigeonhole principle), so plain searches for the
 pieces locate all candidates; bounded-error matching then verifies each place
-and gives its span and number of edits.
+and gives its span and number of edits.  The words that tell one licence from
+another must stand unchanged, so errors never turn one into the other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import regex
 from pyspark.sql import DataFrame
@@ -36,18 +37,36 @@ NOTICES = {
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
+# Words of notices that name a licence; they are never matched with errors.
+NAMING = frozenset("mit apache 2 cc by nc gnu general lesser mozilla attribution public domain".split())
 
 
 class NoticeSearch:
-    """Finds one notice with a tenth of its length in edits, in texts of single-spaced words."""
+    """Finds one notice with a tenth of its length in edits, in texts of single-spaced words.
 
-    def __init__(self, notice: str):
+    Words of the notice that are in ``naming`` must stand there without an edit.
+    """
+
+    def __init__(self, notice: str, naming: Collection[str] = ()):
         self.words = notice.encode()
         self.edits = max(1, len(self.words) // 10)
         n, k = len(self.words), self.edits + 1
         cuts = [n * i // k for i in range(k + 1)]
         self.pieces = [(a, self.words[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.match = regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(self.words, literal_spaces=True), self.edits))
+        parts, common = [], b""
+        for k, word in enumerate(notice.split(" ")):
+            common += b" " * bool(k)
+            if word in naming:
+                parts += [self._edited(common), rb"(?<![^ ])%s(?![^ ])" % regex.escape(word.encode())]
+                common = b""
+            else:
+                common += word.encode()
+        self.match = regex.compile(b"(?b)" + b"".join([*parts, self._edited(common)]))
+
+    def _edited(self, part: bytes) -> bytes:
+        if part in (b"", b" "):
+            return part
+        return rb"(?:%s){e<=%d}" % (regex.escape(part, literal_spaces=True), self.edits)
 
     def places(self, text: bytes) -> list[tuple[int, int, int]]:
         """Non-overlapping matches in ``text`` as (start, end, edits)."""
@@ -56,7 +75,8 @@ class NoticeSearch:
             at = text.find(piece)
             while at >= 0:
                 start = max(0, at - offset - self.edits)
-                windows.append([start, at - offset + len(self.words) + self.edits])
+                end = text.find(b" ", at - offset + len(self.words) + self.edits)
+                windows.append([start, end if end >= 0 else len(text)])
                 at = text.find(piece, at + 1)
         merged: list[list[int]] = []
         for w in sorted(windows):
@@ -64,7 +84,8 @@ class NoticeSearch:
                 merged[-1][1] = max(merged[-1][1], w[1])
             else:
                 merged.append(w)
-        return [(*m.span(), sum(m.fuzzy_counts)) for a, b in merged for m in self.match.finditer(text, a, b)]
+        found = [(*m.span(), sum(m.fuzzy_counts)) for a, b in merged for m in self.match.finditer(text, a, b)]
+        return [f for f in found if f[2] <= self.edits]
 
 
 def phrase_places(text: bytes, phrase: bytes) -> list[int]:
@@ -97,7 +118,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
     fuzzy = dict(notices)
 
     def compute(texts: list) -> dict[str, list]:
-        searches = [(NoticeSearch(n), label) for n, label in fuzzy.items()]
+        searches = [(NoticeSearch(n, NAMING), label) for n, label in fuzzy.items()]
         out: dict[str, list] = {n: [] for n in added}
         for t in texts:
             words = folded(t)
