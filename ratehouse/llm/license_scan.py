@@ -10,7 +10,7 @@ another must stand unchanged, so errors never turn one into the other.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import regex
 from pyspark.sql import DataFrame
@@ -84,9 +84,17 @@ class NoticeSearch:
                 merged[-1][1] = max(merged[-1][1], w[1])
             else:
                 merged.append(w)
-        found = [(*m.span(), sum(m.fuzzy_counts)) for a, b in merged for m in self.match.finditer(text, a, b)]
+        found = [(*m.span(), sum(m.fuzzy_counts)) for a, b in merged for m in self._matches(text, a, b)]
         return [f for f in found if f[2] <= self.edits]
 
+    def _matches(self, text: bytes, start: int, end: int) -> Iterator[regex.Match]:
+        """Matches in order; the best one is found first, so the text before it is searched again."""
+        for m in self.match.finditer(text, start, end):
+            if m.start() - start >= len(self.words) - self.edits:
+                yield from self._matches(text, start, m.start())
+            yield m
+            start = m.end()
+
 
 def phrase_places(text: bytes, phrase: bytes) -> list[int]:
     """Word numbers at which the words of ``phrase`` start to stand consecutively."""
