@@ -3,8 +3,8 @@
 Known patterns are credential assignments, cloud access keys and long hex runs.
 Beyond these, a window slides over every long unbroken string and its Shannon
 entropy is kept up to date by adding one character and removing one.  Windows
-above the limit of their character class are merged into spans, unless the
-string looks like one that is allowed (identifiers, placeholders, alphabets).
+above the limit of their character class are merged into spans, unless they
+touch a part that is allowed (identifiers, placeholders, alphabets).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ CLASSES = (
     ("random_hex", re.compile(r"(?<![A-Za-z0-9])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![A-Za-z0-9])"), 20, 2.9),
     ("random_text", re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.0),
 )
-# Strings holding one of these are no secrets: UUIDs, placeholders, alphabets.
+# Parts of strings that are no secrets: UUIDs, placeholders, alphabets.
 ALLOWED = (
     r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",
     r"example|placeholder|changeme|x{6}|0{8}",
@@ -79,12 +79,12 @@ def find_secrets(text: str, allowed: re.Pattern | None = None) -> list[tuple[str
                 continue
             if kind == "random_hex" and run.isdigit():
                 continue
-            if allowed and allowed.search(text, max(0, m.start() - 36), m.end() + 36):
-                continue
-            for start, end in random_windows(run, length, limit):
-                start, end = start + m.start(), end + m.start()
-                if not any(s < end and start < e for _, s, e in known):
-                    found.append((kind, start, end))
+            fine = [a.span() for a in allowed.finditer(run)] if allowed else []
+            for low, high in zip([0, *(e for _, e in fine)], [*(s for s, _ in fine), len(run)]):
+                for start, end in random_windows(run[low:high], length, limit):
+                    start, end = start + low + m.start(), end + low + m.start()
+                    if not any(s < end and start < e for _, s, e in known):
+                        found.append((kind, start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -98,7 +98,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
     New columns: n_assign, n_access, n_hex, n_random (long), base_sha256 (lower-case
     hex over the first three kinds' spans) and spans, both as ``kind:start:end``
     joined by commas.  A null text holds nothing.  ``allowed`` lists patterns,
-    matched in either case, that suppress random strings but never known patterns.
+    matched in either case, that suppress the random windows touching them but never
+    known patterns.
     """
     suppress = "|".join(f"(?:{p})" for p in allowed)
 
