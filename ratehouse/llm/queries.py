@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.llm.decontaminate import find_passages
+from ratehouse.llm.exact_copies import lower_ascii, mark_copies
 from ratehouse.llm.license_scan import scan_licenses
 from ratehouse.llm.mixing import mix_sources
 from ratehouse.llm.near_text import near_duplicates
@@ -86,3 +87,10 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.9."""
     return link_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts, with a digest of every text."""
+    digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))).cast("binary"), 256)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
