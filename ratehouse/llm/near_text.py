@@ -6,15 +6,18 @@ in the order in which they stand in the text, so a sketch agrees when two texts
 share runs *and their order*: it follows edit similarity, not just overlap.
 Texts with a common sketch are candidates, and a word-by-word alignment within a
 band of diagonals decides.  Most links are found by aligning with a few hubs;
-texts that hubs leave apart are then compared with each other, unless their
-counts of words alone show that they differ too much.
+texts that hubs leave apart are then compared with those that share one of their
+rarest runs.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.joins import broadcast_if_small
@@ -26,8 +29,10 @@ RUN = 5
 SKETCHES = 32
 PICKS = 3
 BUCKETS = 1024
-# Texts of a block; blocks of texts with a common sketch are compared pairwise.
-BLOCK = 512
+# Two texts are sure to meet if they have this share of all their runs in common.
+RUNS_ALIKE = 0.7
+# Texts of a block; blocks of texts with a common rare run are compared pairwise.
+BLOCK = 128
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -154,37 +159,46 @@ def alike_bags(bags: np.ndarray, sizes: np.ndarray, groups: np.ndarray, sides: n
     return out
 
 
-def _alike(limit: float):
-    """Compare the texts of every block pair; rows come sorted by ``mark``, ``low`` and ``high``."""
+def _runs(batches):
+    """One row per text and distinct run: ``node``, ``group``, ``total`` (runs of the text) and ``run``."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            node, group, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
+            runs = [np.unique(shingle_hashes(word_hashes(folded(t)), RUN)) for t in texts]
+            sizes = [len(r) for r in runs]
+            each = lambda values: pa.array(np.repeat(np.array(values, dtype=np.int64), sizes))
+            yield pa.RecordBatch.from_arrays([each(node), each(group), each(sizes), pa.array(np.concatenate(runs).view(np.int64))],
+                                             names=["node", "group", "total", "run"])
 
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows[["mark", "low", "high"]].to_numpy()
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
-        node, size, group, side = (rows[c].to_numpy() for c in ("node", "size", "group", "side"))
-        found = []
-        for start, end in zip(cuts, cuts[1:]):
-            part = slice(start, end)
-            bags = np.frombuffer(b"".join(rows["bag"].iloc[part]), dtype=np.uint8).reshape(-1, BUCKETS)
-            found += [(node[start + i], node[start + k]) for i, k in alike_bags(bags, size[part], group[part], side[part], limit)]
-        return pd.DataFrame({"node": [x for x, _ in found], "hub": [y for _, y in found]}, dtype="int64")
 
-    def run(batches):
-        rest = None
-        for pdf in batches:
-            rest = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
-            last = (rest[["mark", "low", "high"]] == rest[["mark", "low", "high"]].iloc[-1]).all(axis=1).to_numpy()
-            if not last.all():
-                yield compared(rest[~last])
-                rest = rest[last].reset_index(drop=True)
-        if rest is not None:
-            yield compared(rest)
+def _joined(limit: float):
+    """Links that join groups, from rows sorted by ``run``, ``low`` and ``high``; other pairs are never written out."""
 
-    return run
+    def links(rows: list[tuple]) -> list[tuple[str, str]]:
+        groups, sides, names, texts = zip(*(r[3:] for r in rows))
+        words = [word_hashes(folded(t)) for t in texts]
+        bags = np.frombuffer(b"".join(map(word_bag, words)), dtype=np.uint8).reshape(-1, BUCKETS)
+        sizes, above, found = np.array(list(map(len, words))), {}, []
 
+        def top(group: int) -> int:
+            while group in above:
+                group = above[group]
+            return group
 
-def _bags(texts: list) -> dict[str, list]:
-    words = [word_hashes(folded(t)) for t in texts]
-    return {"size": [len(w) for w in words], "bag": [word_bag(w) for w in words]}
+        for i, k in alike_bags(bags, sizes, np.array(groups), np.array(sides), limit):
+            a, b = top(groups[i]), top(groups[k])
+            if a != b and banded_edits(words[i], words[k], int((1 - limit) * max(sizes[i], sizes[k]) + 1e-9)) is not None:
+                above[a] = b
+                found.append((names[i], names[k]))
+        return found
+
+    def run(batches):
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, together in groupby(rows, key=itemgetter(0, 1, 2)):
+            if found := links(list(together)):
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.string()) for side in zip(*found)], names=["name", "other"])
+
+    return run
 
 
 def _node(key: Column) -> Column:
@@ -206,10 +220,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Equal texts are compared once.  Within a set of texts that share a sketch,
     each is aligned with two of them, chosen differently for every sketch.  Sets
     that this leaves in several groups are aligned with the member that shares
-    the most sketches, such as the original of many copies.  What is then still
-    apart is compared in full: all pairs of different groups in a set, in blocks,
-    first by word counts and then by alignment.  So any two texts with a common
-    sketch end in one group if they are near duplicates.
+    the most sketches, such as the original of many copies.  Texts that are then
+    still apart from others of their sets meet by their rarest runs.  Two texts
+    that have seven tenths of their runs in common also share one of the rarest
+    three tenths of each, so all such near duplicates end in one group, while a
+    passage that many texts quote does not bring those texts together.
     """
     keyed = docs.select(column(doc_id).cast("long").alias("doc_id"), F.coalesce(column(text), F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.md5(F.col("text").cast("binary")))
@@ -262,15 +277,28 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         parts = staged(connected_components(stars.unionByName(linked(pairs)), "name", "other"), "text-parts")
         left = apart(left.groupBy("node").agg(F.collect_list("mark").alias("marks")), parts)
     if not left.isEmpty():
-        bags = append_columns(texts_of(left.select("node")), "text", {"size": "bigint", "bag": "binary"}, _bags).select("node", "size", "bag")
+        texts = staged(texts_of(left.select("node")), "text-left")
+        members = left.select("node", "group").distinct()
+        runs = staged(members.join(texts, "node").select("node", "group", "text").mapInArrow(
+            _runs, "node long, group long, total long, run long"), "text-runs")
+        several = lambda rows, *more: (rows.groupBy("run").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), *more)
+                                       .where("low < high").drop("low", "high"))
+        # Runs that occur in one group only join nothing and count as the rarest.
+        shared, text = runs.join(several(runs), "run"), Window.partitionBy("node")
+        needed = F.floor((1 - RUNS_ALIKE) * F.col("total")) + 1 - (F.col("total") - F.count("*").over(text))
+        rare = staged(shared.withColumns({"place": F.row_number().over(text.orderBy("n", "run")), "needed": needed})
+                      .where("place <= needed").select("node", "group", "run"), "text-rare")
+        # Many runs are rare in the same texts; one of them is enough.
+        sets = several(rare, F.bit_xor(F.xxhash64("node")).alias("texts")).groupBy("texts", "n").agg(F.min("run").alias("run"))
         blocks = F.ceil(F.col("n") / BLOCK)
-        dealt = (left.withColumn("side", F.pmod("node", blocks))
+        dealt = (rare.join(sets, "run").withColumn("side", F.pmod("node", blocks))
                  .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-                 .select("node", "group", "mark", "side", F.least("side", "with").alias("low"), F.greatest("side", "with").alias("high")))
-        pairs = (dealt.join(staged(bags, "text-bags"), "node").repartition("mark", "low", "high")
-                 .sortWithinPartitions("mark", "low", "high").mapInPandas(_alike(limit), "node long, hub long"))
+                 .select("run", F.least("side", "with").alias("low"), F.greatest("side", "with").alias("high"), "group", "side", "node"))
+        links = (dealt.join(texts, "node").select("run", "low", "high", "group", "side", "name", "text")
+                 .repartition("run", "low", "high").sortWithinPartitions("run", "low", "high")
+                 .mapInArrow(_joined(limit), "name string, other string"))
         stars = parts.select(F.col("node").alias("name"), F.col("component").alias("other"))
-        parts = connected_components(stars.unionByName(linked(pairs)), "name", "other")
+        parts = connected_components(stars.unionByName(links), "name", "other")
     groups = (kinds.select("text_key", node_name(F.col("first"), F.col("text_key")).alias("node"))
               .join(parts, "node", "left").withColumn("group", F.coalesce("component", "node")))
     return (rows.select("doc_id", "text_key").join(groups.select("text_key", "group"), "text_key")
