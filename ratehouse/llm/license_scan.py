@@ -10,8 +10,9 @@ another must stand unchanged, so errors never turn one into the other.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -70,30 +71,27 @@ class NoticeSearch:
 
     def places(self, text: bytes) -> list[tuple[int, int, int]]:
         """Non-overlapping matches in ``text`` as (start, end, edits)."""
-        windows: list[list[int]] = []
+        starts = set()
         for offset, piece in self.pieces:
             at = text.find(piece)
             while at >= 0:
-                start = max(0, at - offset - self.edits)
-                end = text.find(b" ", at - offset + len(self.words) + self.edits)
-                windows.append([start, end if end >= 0 else len(text)])
+                starts.add(max(0, at - offset - self.edits))
                 at = text.find(piece, at + 1)
-        merged: list[list[int]] = []
-        for w in sorted(windows):
-            if merged and w[0] <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], w[1])
-            else:
-                merged.append(w)
-        found = [(*m.span(), sum(m.fuzzy_counts)) for a, b in merged for m in self._matches(text, a, b)]
-        return [f for f in found if f[2] <= self.edits]
-
-    def _matches(self, text: bytes, start: int, end: int) -> Iterator[regex.Match]:
-        """Matches in order; the best one is found first, so the text before it is searched again."""
-        for m in self.match.finditer(text, start, end):
-            if m.start() - start >= len(self.words) - self.edits:
-                yield from self._matches(text, start, m.start())
-            yield m
-            start = m.end()
+        found = []
+        for start in sorted(starts):
+            # The window closes at the end of a word, or within one that is too long to matter.
+            last = start + len(self.words) + 2 * self.edits
+            end = text.find(b" ", last, last + 64)
+            m = self.match.search(text, start, end if end >= 0 else last + 64)
+            edits = sum(m.fuzzy_counts) if m else self.edits + 1
+            if edits > self.edits:
+                continue
+            if found and m.start() < found[-1][1]:
+                if edits >= found[-1][2]:
+                    continue
+                found.pop()
+            found.append((*m.span(), edits))
+        return found
 
 
 def phrase_places(text: bytes, phrase: bytes) -> list[int]:
@@ -130,15 +128,16 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
         out: dict[str, list] = {n: [] for n in added}
         for t in texts:
             words = folded(t)
-            places = {label: phrase_places(words, p) for p, label in exact}
-            starts = [x for found in places.values() for x in found]
-            base = {label for label, found in places.items() if found}
+            places = [(label, phrase_places(words, p)) for p, label in exact]
+            starts = [x for _, found in places for x in found]
+            base = {label for label, found in places if found}
             labels, score, spans = set(base), float(bool(base)), []
-            for search, label in searches:
-                for start, end, edits in search.places(words):
-                    labels.add(label)
-                    score = max(score, 1 - edits / len(search.words))
-                    spans.append((words.count(b" ", 0, start), words.count(b" ", 0, end) + 1, label, edits))
+            noticed = [(*place, search, label) for search, label in searches for place in search.places(words)]
+            gaps = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == 32) if noticed else None
+            for start, end, edits, search, label in noticed:
+                labels.add(label)
+                score = max(score, 1 - edits / len(search.words))
+                spans.append((int(gaps.searchsorted(start)), int(gaps.searchsorted(end)) + 1, label, edits))
             for name, value in (
                     ("n_words", words.count(b" ") + bool(words)), ("n_base", len(starts)),
                     ("first_word", min(starts, default=None)), ("last_word", max(starts, default=None)),

@@ -15,16 +15,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.joins import broadcast_if_small
 from ratehouse.llm.frames import append_columns, column
 
 _DIGIT, _UPPER, _LOWER = range(48, 58), range(65, 91), range(97, 123)
 _MARKS = [c for c in range(33, 127) if chr(c) not in ".,;:'\"-()?" and not chr(c).isalnum()]
+# Chosen by cross-validation among the labels that the model may learn from.
+PRIOR = 100
 NAMES = ("words", "word_length", "digits", "upper", "marks", "stops", "lines", "variety", "top_word", "repeats", "longest_run")
 
 
 def _share(part: float, whole: float, usual: float) -> float:
-    """Log odds of a share; ten more counts with the usual share keep short texts near it."""
-    return float(np.log((part + 10 * usual) / (max(whole - part, 0) + 10 * (1 - usual))))
+    """Log odds of a share; ``PRIOR`` more counts with the usual share keep short texts near it."""
+    return float(np.log((part + PRIOR * usual) / (max(whole - part, 0) + PRIOR * (1 - usual))))
 
 
 def statistics(text: str | None) -> list[float]:
@@ -124,8 +127,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     labels nor ids enter a score.  Null texts are scored as empty ones.  Labels
     that are null are ignored.
     """
-    known = labels.where(~held_out(doc_id)).select(column(doc_id).alias("__id"), "quality")
-    seen = add_statistics(docs.where(~held_out(doc_id)).select(column(doc_id).alias("__id"), column(text).alias("text")))
-    model = fit_discriminant(seen.select("__id", "statistics").join(known, "__id"))
+    known = labels.where(~held_out(doc_id)).where("quality is not null").select(column(doc_id).alias("__id"), "quality")
+    labelled = docs.select(column(doc_id).alias("__id"), column(text).alias("text")).join(broadcast_if_small(known), "__id")
+    model = fit_discriminant(add_statistics(labelled))
     return (score_texts(docs, model, text).withColumn("held_out", held_out(doc_id))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,7 @@ ALLOWED = (
 
 def random_windows(text: str, length: int, limit: float) -> list[tuple[int, int]]:
     """Merged spans of all windows of ``length`` characters with an entropy of ``limit`` or more."""
-    part = [0.0] + [c * math.log2(c) for c in range(1, length + 1)]
+    part = [0.0] + [c * math.log2(c) for c in range(1, length + 2)]
     least = math.log2(length) - limit + 1e-9
     counts: dict[str, int] = {}
     total, spans = 0.0, []
@@ -71,7 +72,12 @@ def find_secrets(text: str, allowed: re.Pattern | None = None) -> list[tuple[str
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known: list[list[int]] = []
+    for start, end in sorted(x[1:] for x in found):
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
     for kind, shape, length, limit in CLASSES:
         for m in shape.finditer(text):
             run = m[0]
@@ -83,7 +89,8 @@ def find_secrets(text: str, allowed: re.Pattern | None = None) -> list[tuple[str
             for low, high in zip([0, *(e for _, e in fine)], [*(s for s, _ in fine), len(run)]):
                 for start, end in random_windows(run[low:high], length, limit):
                     start, end = start + low + m.start(), end + low + m.start()
-                    if not any(s < end and start < e for _, s, e in known):
+                    before = bisect_left(known, [end])
+                    if not before or known[before - 1][1] <= start:
                         found.append((kind, start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

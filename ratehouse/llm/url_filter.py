@@ -1,7 +1,7 @@
 """Judge page addresses by host and path rules, and carry blocks over to aliases.
 
 A page can be reached under several addresses: it may name a canonical one,
-refresh to another, or differ only in scheme, ``www.``, query or fragment.
+refresh to another, or differ only in scheme, ``www.``, fragment or closing slash.
 Addresses joined by such links are equivalent, and a block of one of them also
 holds for those that no rule judges, whether or not the blocked one is a page
 of the table.  An address that a rule allows stays allowed, and passes no block on.
@@ -26,9 +26,10 @@ RULES = (
     ("block", "com", "/de/"),
 )
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_TAG = r"""(?is)<{tag}\b(?=[^>]*\b{name}\s*=\s*["']?{value}\b)[^>]*\b{link}\s*=\s*["']?{before}([^"'\s>]+)"""
+# A tag ends before the next one begins, so unclosed tags are read once.
+_TAG = r"""(?is)<{tag}\b(?=[^<>]*\b{name}\s*+=\s*+["']?{value}\b)[^<>]*\b{link}\s*+=\s*+["']?{before}([^"'\s<>]+)"""
 CANONICAL = _TAG.format(tag="link", name="rel", value="canonical", link="href", before="")
-REFRESH = _TAG.format(tag="meta", name="http-equiv", value="refresh", link="content", before=r"\s*[0-9.]*\s*;\s*url\s*=\s*'?")
+REFRESH = _TAG.format(tag="meta", name="http-equiv", value="refresh", link="content", before=r"\s*+[0-9.]*+\s*+;\s*+url\s*+=\s*+'?")
 
 
 def host_of(url: Column) -> Column:
@@ -70,8 +71,9 @@ def _plain(path: Column) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """An address without scheme, ``www.``, query, fragment and closing slash."""
-    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(_plain(path_of(url)), "/+$", ""))
+    """An address without scheme, ``www.``, fragment and the path's closing slash."""
+    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(_plain(path_of(url)), "/+$", ""),
+                    F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1), F.lit("")))
 
 
 def _resolved(target: Column, url: Column) -> Column:
@@ -100,12 +102,13 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFr
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(list(rules), "verdict string, host string, path string")
     tags = F.array(*[F.coalesce(F.regexp_extract(column(html), tag, 1), F.lit("")) for tag in (CANONICAL, REFRESH)])
-    at = staged(pages.select(column(url).alias("url"), tags.alias("tags")).where(F.contains("url", F.lit("://")))
-                .select("url", F.array_compact(F.transform("tags", lambda t: _resolved(t, F.col("url")))).alias("targets"))
-                .groupBy("url").agg(F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets"))
-                .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")), "address": _address(F.col("url"))}),
-                "page-addresses")
-    linked = at.select(F.explode("targets").alias("url")).distinct()
+    seen = staged(pages.select(column(url).alias("url"), tags.alias("tags")).where(F.contains("url", F.lit("://")))
+                  .select("url", F.array_compact(F.transform("tags", lambda t: _resolved(t, F.col("url")))).alias("targets")),
+                  "page-links")
+    at = staged(seen.select("url").distinct().withColumns(
+        {"host": host_of(F.col("url")), "path": path_of(F.col("url")), "address": _address(F.col("url"))}), "page-addresses")
+    named = seen.select(_address(F.col("url")).alias("address"), F.explode("targets").alias("url"))
+    linked = named.select("url").distinct()
     linked = linked.select(host_of(F.col("url")).alias("host"), _plain(path_of(F.col("url"))).alias("path"), _address(F.col("url")).alias("address"))
     places = at.select("host", "path", "address").unionByName(linked)
     rulings = staged(judge_by_rules(places, rules), "page-rulings")
@@ -114,8 +117,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFr
         F.max(F.col("ruling") == "block").alias("blocked")), "ruled-addresses")
     # Allowed addresses stand apart, so no block passes through them.
     allowed = known.where("not blocked").select("address")
-    links = (at.select("address", F.explode("targets").alias("target")).join(allowed, "address", "leftanti")
-             .select("address", _address(F.col("target")).alias("target"))
+    links = (named.select("address", _address(F.col("url")).alias("target")).distinct().join(allowed, "address", "leftanti")
              .join(allowed.withColumnRenamed("address", "target"), "target", "leftanti"))
     parts = staged(connected_components(links, "address", "target").withColumnRenamed("node", "address"), "page-aliases")
     alias = F.coalesce("component", "address").alias("alias")

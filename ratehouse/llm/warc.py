@@ -67,14 +67,25 @@ def _record(date: str) -> Column:
         F.octet_length(payload).cast("string"), F.lit(END), payload)
 
 
-def write_archives(headers: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", records_per_file: int = 2000) -> None:
+def write_archives(headers: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z",
+                   records_per_file: int = 2000, bytes_per_file: int = 64 << 20) -> None:
     """Write one WARC record per row of ``resolve_revisits`` to files in the new folder ``path``.
 
     Spark's own text writer ends every record, so files are committed like any
-    other output and can lie in any store.
+    other output and can lie in any store.  It counts records, not bytes, so
+    payloads too large for ``records_per_file`` of them are written apart, those of
+    up to twice a size together and fewer to a file.  A file's payloads take at
+    most ``bytes_per_file``, unless it holds a single one.
     """
-    (headers.select(_record(date).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    usual = max(1, bytes_per_file // records_per_file)
+    stored = F.coalesce(F.octet_length("payload"), F.lit(0))
+    halvings = F.when(stored <= usual, 0).otherwise(F.ceil(F.log2(stored / usual))).cast("int")
+    # One number for each doubling of the size, so a few dozen at most.
+    present = [r[0] for r in headers.select(halvings.alias("k")).distinct().collect()]
+    for k in sorted({0, *present}):
+        part = headers.where(halvings == k) if len(present) > 1 or k else headers
+        (part.select(_record(date).alias("value")).write.mode("append").option("lineSep", END)
+         .option("maxRecordsPerFile", max(1, records_per_file >> k)).text(path))
 
 
 def parse_records(data: bytes) -> list[dict]:
