@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts of fewer than five words are one run.
 
     Equal texts are compared once.  Within a set of texts that share a sketch,
-    each is aligned with two of them, chosen differently for every sketch.  Sets
+    each is aligned with one of them, chosen differently for every sketch.  Sets
     that this leaves in several groups are aligned with the member that shares
     the most sketches, such as the original of many copies.  Texts that are then
     still apart from others of their sets meet by their rarest runs.  Two texts
@@ -254,18 +254,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         groups = parts.select(_node(F.split("node", ":")[1]).alias("node"), _node(F.split("component", ":")[1]).alias("group"))
         grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         grouped = grouped.select("node", "group", F.explode("marks").alias("mark"))
-        # Of up to three texts, all pairs have been aligned with the first hubs.
+        # Two texts have been aligned with each other already.
         several = (grouped.groupBy("mark").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-                   .where("n > 3 and low < high").select("mark", "n"))
+                   .where("n > 2 and low < high").select("mark", "n"))
         return staged(grouped.join(several, "mark"), "text-apart")
 
     marks = kinds.select("node", F.posexplode("sketches").alias("sketch", "mark"))
     turned = F.col("node").bitwiseXOR(F.xxhash64("sketch"))
     hubs = (marks.groupBy("sketch", "mark").agg(F.min(turned).alias("low"), F.max(turned).alias("high"))
             .where("low < high"))
-    pairs = (marks.join(hubs, ["sketch", "mark"])
-             .select("node", F.explode(F.array("low", "high")).alias("hub"), "sketch")
-             .select("node", F.col("hub").bitwiseXOR(F.xxhash64("sketch")).alias("hub")))
+    pairs = marks.join(hubs, ["sketch", "mark"]).select("node", F.col("low").bitwiseXOR(F.xxhash64("sketch")).alias("hub"))
     parts = staged(connected_components(linked(pairs), "name", "other"), "text-parts")
 
     left = apart(kinds.select("node", F.col("sketches").alias("marks")), parts)
