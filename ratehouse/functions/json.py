@@ -96,6 +96,17 @@ def distinct_rate_entries(entries: Column) -> Column:
         .otherwise(F.transform(distinct_codes, one))
 
 
+def _only_object(body: Column, schema: T.StructType) -> Column:
+    """The JSON object that a body consists of; NULL for anything else, such as text after an object."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.json_object_keys(body).isNotNull() & (F.size(listed) == 1), F.get(listed, F.lit(0)))
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether a body is one JSON object and nothing else."""
+    return _only_object(body, T.StructType([T.StructField("response", T.StringType())])).isNotNull()
+
+
 def catalog_records(body: Column) -> Column:
-    """``array<struct>`` of the ``response`` list; NULL when there is no list."""
-    return F.from_json(body, schemas.CATALOG_DOCUMENT)["response"]
+    """``array<struct>`` of the ``response`` list; NULL when there is no list or the body is not one JSON object."""
+    return _only_object(body, schemas.CATALOG_DOCUMENT)["response"]

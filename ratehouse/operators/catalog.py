@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratehouse import schemas
 from ratehouse.functions.json import catalog_records as records_of
+from ratehouse.functions.json import is_json_object
 from ratehouse.sources.warehouse import Warehouse
 
 DIM_COLUMNS = [f.name for f in schemas.DIM_CURRENCY.fields]
@@ -34,7 +35,7 @@ def catalog_records(catalogs: DataFrame) -> DataFrame:
 
 def unparseable_catalogs(catalogs: DataFrame) -> DataFrame:
     """Catalog rows whose body is not a JSON object (for counting and alerting)."""
-    return catalogs.where(F.json_object_keys("body").isNull())
+    return catalogs.where(~is_json_object(F.col("body")))
 
 
 def usable_catalogs(catalogs: DataFrame) -> DataFrame:
@@ -53,10 +54,9 @@ def newest_usable_records(catalogs: DataFrame) -> DataFrame:
 
 def catalog_validation(catalogs: DataFrame) -> DataFrame:
     """Per catalog, what would stop it loading: bad JSON, no records, repeated ids or codes."""
-    keys = F.json_object_keys("body")
     size = F.coalesce(F.size(records_of(F.col("body"))), F.lit(0))
     whole = (catalogs.select("fetch_id",
-                             F.when(keys.isNull(), F.lit("bad_json"))
+                             F.when(~is_json_object(F.col("body")), F.lit("bad_json"))
                              .when(size == 0, F.lit("no_records")).alias("rule"))
              .where(F.col("rule").isNotNull())
              .select("fetch_id", "rule", F.lit(None).cast("string").alias("value"),
@@ -142,13 +142,19 @@ def catalog_load_into(warehouse: Warehouse, catalogs: DataFrame, refresh: bool =
 
     Skips when the dimension has rows and no refresh is asked, or when no
     catalog is usable.  Otherwise validates, stages the merged dimension and
-    overwrites the stored one from the staged copy.
+    overwrites the stored one from the staged copy.  Every load that reads
+    catalogs adds a row to ``catalog_loads``: how many it read, how many of them did
+    not parse, and which one it took (null: none).
     """
     warehouse.create_if_absent()
     dim_currency = warehouse.table("dim_currency").select(*DIM_COLUMNS)
     if not refresh and dim_currency.limit(1).count() > 0:
         return False
     incoming = newest_usable_records(catalogs)
+    usable = F.when(F.size(records_of(F.col("body"))) > 0, F.struct("fetched_at", "fetch_id"))
+    warehouse.append("catalog_loads", catalogs.agg(
+        F.current_timestamp().alias("read_at"), F.count("*").alias("catalogs"),
+        F.count_if(~is_json_object(F.col("body"))).alias("unparseable"), F.max(usable)["fetch_id"].alias("taken_fetch_id")))
     if incoming.limit(1).count() == 0:
         return False
     merged = catalog_upsert(dim_currency, incoming)

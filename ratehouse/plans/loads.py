@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -307,6 +308,49 @@ def run_load(warehouse: Warehouse, landed: DataFrame, params: LoadParams,
     return execute_load(warehouse, plan, dim_currency, dim_date, stop_after)
 
 
+def load_from_service(warehouse: Warehouse, respond: Callable[[DataFrame], DataFrame], params: LoadParams,
+                      catalogs: DataFrame | None = None) -> DataFrame:
+    """Ask the rate service for every pending day of one base and load the answers; returns the facts that this adds.
+
+    ``respond`` adds ``http_status``, ``body``, ``error``, ``answer_id`` and ``calls`` to
+    rows of (base, date), as ``call_service`` does.  An answer is judged and loaded
+    like a landed snapshot.  Facts come with the ``response_id`` of their answer
+    (without ids of the service, the number of the day).  ``service_days`` gets a row
+    for every pending day: its outcome and how often it was asked for.  An empty
+    currency dimension is filled from ``catalogs``; if it stays empty, nothing is
+    asked or loaded.  The star tables are then open to plain SQL by name.
+    """
+    from ratehouse.operators.catalog import CatalogError, catalog_load_into
+
+    spark = warehouse.create_if_absent().spark
+    complete_stopped_runs(warehouse)
+    try:
+        if catalogs is not None:
+            catalog_load_into(warehouse, catalogs)
+    except CatalogError as error:
+        log.warning("the currency dimension stays empty: %s", error)
+    if warehouse.table("dim_currency").isEmpty():
+        warehouse.open_to_sql()
+        return spark.createDataFrame([], schemas.FACT_EXCHANGE_RATE).select(F.lit(None).cast("long").alias("response_id"), "*")
+    last = warehouse.table("dim_date").agg(F.max("date")).first()[0]
+    first = last + dt.timedelta(days=1) if last else params.initial_date
+    days = _calendar(spark, first, params.last_day).select(F.lit(params.base).alias("base"), "date")
+    answers = respond(days).withColumn("snapshot_id", F.coalesce("answer_id", F.unix_date("date").cast("long")))
+    landed = answers.where("body is not null and http_status between 200 and 299").select(
+        "snapshot_id", F.col("date").alias("requested_date"), F.col("base").alias("requested_base"),
+        F.timestamp_seconds(F.lit(params.run_ts)).alias("fetched_at"), "http_status", "body", "error")
+    result = run_load(warehouse, landed, params)
+    outcome = F.when(F.col("status") == "not_landed", "fetch_error").otherwise(F.col("status"))
+    warehouse.append("service_days", answers.join(result.status, F.col("date") == F.col("requested_date")).select(
+        F.lit(result.run_id).alias("run_id"), "base", "date", outcome.alias("status"), "calls"))
+    warehouse.open_to_sql()
+    # One loaded snapshot per effective date.
+    sources = (result.status.where("status = 'loaded'").select(F.col("snapshot_id").alias("response_id"), F.col("effective_date").alias("date"))
+               .join(warehouse.table("dim_date").select("date", "date_id"), "date"))
+    return (result.new_facts.join(broadcast_if_small(sources.select("response_id", "date_id")), "date_id")
+            .select("response_id", *schemas.FACT_EXCHANGE_RATE.fieldNames()))
+
+
 def complete_stopped_runs(warehouse: Warehouse) -> list[LoadResult]:
     """Append what staged but incomplete runs have not written yet, and mark them complete."""
     spark = warehouse.spark
@@ -403,7 +447,7 @@ def default_params(spark: SparkSession, landed: DataFrame, mode: str = "resume",
 
 
 __all__ = ["LoadParams", "LoadPlan", "plan_load", "execute_load", "run_load",
-           "complete_stopped_runs", "run_schedule", "complete_stored_days", "missing_days", "days_with_facts", "progress_of",
+           "complete_stopped_runs", "load_from_service", "run_schedule", "complete_stored_days", "missing_days", "days_with_facts", "progress_of",
            "default_params", "midnight_epoch_seconds"]
 
 

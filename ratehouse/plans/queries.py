@@ -333,6 +333,23 @@ def snapshot_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
                            recorded_service(read_table(spark, tables_dir, "recorded_responses")))
 
 
+def service_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch the warehouse up from the rate service, which recorded responses play call by call."""
+    import datetime as dt
+
+    from ratehouse.session import new_work_path
+    from ratehouse.sources.service import call_service, replaying, with_recordings
+    responses, base = read_table(spark, tables_dir, "recorded_responses"), "USD"
+    last = responses.where(_F.col("base") == base).agg(_F.max("date")).first()[0]
+    as_of = (last or dt.date(1996, 1, 1)) + dt.timedelta(days=1)
+    params = _loads.LoadParams(as_of, int(dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc).timestamp()), base)
+    store = new_work_path(spark, "service-answers")
+    return _loads.load_from_service(
+        _Warehouse.copy_of(spark, tables_dir, "service-load"),
+        lambda days: call_service(with_recordings(days, responses), replaying(), store, tries=None, pause=0),
+        params, _catalogs(spark, tables_dir))
+
+
 def scheduled_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _Warehouse.copy_of(spark, tables_dir, "scheduled")
     return _loads.run_schedule(warehouse, _requests(spark, tables_dir), _landed(spark, tables_dir),

@@ -105,6 +105,22 @@ UNMATCHED_CODES = T.StructType([
     T.StructField("first_date", T.DateType()),
 ])
 
+CATALOG_LOADS = T.StructType([
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("catalogs", T.LongType()),
+    T.StructField("unparseable", T.LongType()),
+    T.StructField("taken_fetch_id", T.LongType()),
+])
+
+# What became of every day that a run asked the rate service for.
+SERVICE_DAYS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("base", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("calls", T.IntegerType()),
+])
+
 WAREHOUSE_TABLES = {
     "dim_currency": DIM_CURRENCY,
     "dim_date": DIM_DATE,

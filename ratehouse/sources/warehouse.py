@@ -20,6 +20,11 @@ AUX_TABLES = {
     "load_status": schemas.LOAD_STATUS,
     "unmatched_codes": schemas.UNMATCHED_CODES,
 }
+# Created by the first job that writes to them.
+LOG_TABLES = {
+    "catalog_loads": schemas.CATALOG_LOADS,
+    "service_days": schemas.SERVICE_DAYS,
+}
 
 
 class Warehouse:
@@ -38,7 +43,7 @@ class Warehouse:
         return table_path(self.root, name)
 
     def schema_of(self, name: str):
-        return schemas.WAREHOUSE_TABLES.get(name) or AUX_TABLES[name]
+        return (schemas.WAREHOUSE_TABLES | AUX_TABLES | LOG_TABLES)[name]
 
     def exists(self, name: str) -> bool:
         try:
@@ -61,6 +66,12 @@ class Warehouse:
             df = Warehouse(self.spark, self.stored[name]).table(name).unionByName(df, allowMissingColumns=True)
         return df
 
+    def open_to_sql(self) -> "Warehouse":
+        """Let plain SQL read the three star tables by name, as they are now."""
+        for name in schemas.WAREHOUSE_TABLES:
+            self.table(name).createOrReplaceTempView(name)
+        return self
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, conformed to the table's schema."""
         conform(df, self.schema_of(name)).write.mode("append").parquet(self.path(name))

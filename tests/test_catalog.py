@@ -7,6 +7,7 @@ import pytest
 
 from ratehouse import schemas
 from ratehouse.operators import catalog
+from ratehouse.sources.warehouse import Warehouse
 
 
 def _catalogs(spark, records_by_fetch):
@@ -51,3 +52,20 @@ def test_add_columns_once_case_insensitive(spark):
     out = catalog.catalog_add_columns(_dim(spark), cats)
     assert out.columns[-1] == "unit_name" and "NAME" not in out.columns
     assert out.where("unit_name IS NOT NULL").count() == 0
+
+
+def test_only_whole_objects_are_catalogs(spark):
+    good = json.dumps({"response": [{"id": 1, "short_code": "AAA"}]})
+    bodies = [good, good + " x", good + good, "[" + good + "]", good[:-1], None, "", " " + good + "\n", '{"response": {}}', "{}"]
+    rows = [(k + 1, dt.datetime(2020, 1, k + 1), 200, b) for k, b in enumerate(bodies)]
+    catalogs = spark.createDataFrame(rows, schemas.CATALOG_FETCHES)
+    assert sorted(r["fetch_id"] for r in catalog.catalog_records(catalogs).collect()) == [1, 8]
+    found = {r["fetch_id"]: r["rule"] for r in catalog.catalog_validation(catalogs).collect()}
+    assert found == {k: "bad_json" for k in (2, 3, 4, 5, 6, 7)} | {9: "no_records", 10: "no_records"}
+    # A damaged newest catalog never replaces the dimension, and the load says how many did not parse.
+    warehouse = Warehouse.empty(spark)
+    assert catalog.catalog_load_into(warehouse, catalogs.where("fetch_id < 8"))
+    assert [r["currency_id"] for r in warehouse.table("dim_currency").collect()] == [1]
+    assert [tuple(r)[1:] for r in warehouse.table("catalog_loads").collect()] == [(7, 6, 1)]
+    assert not catalog.catalog_load_into(warehouse, catalogs.where("fetch_id between 2 and 4"), refresh=True)
+    assert sorted(tuple(r)[1:] for r in warehouse.table("catalog_loads").collect())[0] == (3, 3, None)
