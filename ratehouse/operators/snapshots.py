@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.columns import strict_day, whole_seconds_half_even
+from ratehouse.functions.joins import broadcast_if_small
 from ratehouse.functions.json import distinct_rate_entries, parsed_body, snapshot_envelope
 
 STATUSES = ("fetch_error", "bad_json", "bad_shape", "empty", "bad_date",
@@ -41,8 +42,8 @@ REQUESTED_ORDER = ("requested_date", "fetched_at", "snapshot_id")
 ARRIVAL_ORDER = ("fetched_at", "snapshot_id")
 
 
-def parse_snapshots(landed: DataFrame) -> DataFrame:
-    """Parse each landed row's body once into compact columns; the body is dropped.
+def parse_snapshots(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse each landed row's body once into compact columns; the body is dropped unless ``keep`` names it.
 
     ``pre_status`` is the outcome if it is one of the first five, else NULL;
     ``bad_codes`` lists the quoted codes whose value is no rate.
@@ -56,12 +57,12 @@ def parse_snapshots(landed: DataFrame) -> DataFrame:
                 & F.coalesce(F.col("http_status").between(200, 299), F.lit(False)))
     # A generator's result is computed once, however many columns read it.
     return (landed
-            .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
+            .select(*keep, "snapshot_id", "requested_date", "requested_base", "fetched_at",
                     "http_status", fetch_ok.alias("fetch_ok"),
                     F.explode(F.array(parsed_body(F.col("body")))).alias("parsed"))
-            .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
+            .select(*keep, "snapshot_id", "requested_date", "requested_base", "fetched_at",
                     "http_status", "fetch_ok", env.alias("env"))
-            .select("snapshot_id", "requested_date", "requested_base", "fetched_at",
+            .select(*keep, "snapshot_id", "requested_date", "requested_base", "fetched_at",
                     "http_status", "fetch_ok", "env.*")
             .withColumn("body_date", strict_day(F.col("date_text")))
             .withColumns({"pre_status": _pre_status(), "bad_codes": _bad_codes()}))
@@ -80,7 +81,8 @@ def _pre_status() -> Column:
             .when(F.col("has_date") & F.col("body_date").isNull(), F.lit("bad_date")))
 
 
-def _effective_date() -> Column:
+def effective_date() -> Column:
+    """The day that a parsed snapshot's rates belong to."""
     return F.when(F.col("has_date"), F.col("body_date")).otherwise(F.col("requested_date"))
 
 
@@ -116,11 +118,11 @@ def judge_snapshots(snapshots: DataFrame, dim_currency: DataFrame,
     reached = F.col("pre_status").isNull() & ~F.col("bad_rate")
     rows = flagged.withColumn(
         "effective_date",
-        F.when(F.col("pre_status").isNull(), _effective_date()))
+        F.when(F.col("pre_status").isNull(), effective_date()))
     if known_dates is not None:
-        # Known dates are one row per (key, calendar day): bounded by the calendar.
-        known = F.broadcast(known_dates.select(*known_keys, F.col("date").alias("effective_date"))
-                            .distinct().withColumn("already_loaded", F.lit(True)))
+        # Known dates are one row per (key, calendar day).
+        known = broadcast_if_small(known_dates.select(*known_keys, F.col("date").alias("effective_date"))
+                                   .distinct().withColumn("already_loaded", F.lit(True)))
         rows = rows.join(known, [*known_keys, "effective_date"], "left")
     else:
         rows = rows.withColumn("already_loaded", F.lit(None).cast("boolean"))

@@ -378,13 +378,15 @@ def complete_stopped_runs(warehouse: Warehouse) -> list[LoadResult]:
 
 
 def run_schedule(warehouse: Warehouse, requests: DataFrame, landed: DataFrame, catalogs: DataFrame,
-                 base: str = schemas.DEFAULT_BASE) -> DataFrame:
+                 base: str = schemas.DEFAULT_BASE,
+                 after_each: Callable[[int, LoadResult], None] | None = None) -> DataFrame:
     """Run the requested loads of one base in order of their clocks; returns the facts each adds.
 
     Every run continues from what earlier ones stored and sees only what had
     landed by its ``run_ts``.  A catalog that cannot be merged leaves the
     dimension as it is.  A request without a day or clock, with an unknown mode, or
-    met by an empty dimension loads nothing.
+    met by an empty dimension loads nothing.  ``after_each`` gets the id and the result
+    of every run that has ended.
     """
     from ratehouse.operators.catalog import CatalogError, catalog_load_into
 
@@ -401,6 +403,8 @@ def run_schedule(warehouse: Warehouse, requests: DataFrame, landed: DataFrame, c
             continue
         params = LoadParams(request.as_of, request.run_ts, base, request.initial_date, request.mode)
         result = run_load(warehouse, landed.where(had_landed), params)
+        if after_each:
+            after_each(request.request_id, result)
         added.append(result.new_facts.withColumn("request_id", F.lit(request.request_id)))
     return reduce(DataFrame.unionByName, added).select("request_id", *schemas.FACT_EXCHANGE_RATE.fieldNames())
 

@@ -356,6 +356,13 @@ def scheduled_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
                                _catalogs(spark, tables_dir), base="USD")
 
 
+def load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per currency after every scheduled load that adds facts of it."""
+    from ratehouse.plans.totals import scheduled_totals
+    return scheduled_totals(_Warehouse.copy_of(spark, tables_dir, "totals"), _requests(spark, tables_dir),
+                            _landed(spark, tables_dir), _catalogs(spark, tables_dir), base="USD")
+
+
 def stored_day_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _Warehouse.copy_of(spark, tables_dir, "completion")
     return _loads.complete_stored_days(warehouse, _landed(spark, tables_dir), _catalogs(spark, tables_dir),
