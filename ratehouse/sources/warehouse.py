@@ -9,6 +9,8 @@ staged copy that is kept until the overwrite has succeeded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -76,17 +78,18 @@ class Warehouse:
         """Append rows, conformed to the table's schema."""
         conform(df, self.schema_of(name)).write.mode("append").parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
         """Overwrite a table from a staged copy; returns the staged path.
 
         ``df`` usually reads the table it replaces, and Spark cannot overwrite
         a path it is reading.  The new rows are written to a fresh staging
         location first, then the table is overwritten from that copy.  The
         staged copy is kept, so a failed overwrite can be redone from it.
+        ``arrange`` may deal the staged rows to files anew.
         """
         staged = new_work_path(self.spark, f"staged-{name}")
         df.write.mode("errorifexists").parquet(staged)
-        self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(name))
+        arrange(self.spark.read.parquet(staged)).write.mode("overwrite").parquet(self.path(name))
         return staged
 
     @classmethod
