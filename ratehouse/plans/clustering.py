@@ -71,7 +71,9 @@ def facts_of(warehouse: Warehouse, codes: Collection[str] | None = None,
         known = warehouse.table("dim_currency").where(F.col("short_code").isin(*codes)).select("currency_id").distinct()
         facts = facts.where(F.col("currency_id").isin(*[r[0] for r in known.collect()]))
     if first is not None or last is not None:
-        days = warehouse.table("dim_date").where(F.col("date").between(F.lit(first or dt.date.min), F.lit(last or dt.date.max)))
+        days = warehouse.table("dim_date")
+        days = days if first is None else days.where(F.col("date") >= F.lit(first))
+        days = days if last is None else days.where(F.col("date") <= F.lit(last))
         # At most one id for each day of the calendar; the ends alone serve to skip row groups.
         ends = days.agg(F.min("date_id"), F.max("date_id")).first()
         facts = facts.where(F.col("date_id").between(F.lit(ends[0]), F.lit(ends[1]))).join(
