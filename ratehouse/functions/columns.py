@@ -51,6 +51,11 @@ def midnight_epoch_seconds(day: Column) -> Column:
     return F.unix_date(day).cast("long") * SECONDS_PER_DAY
 
 
+def utc_day(ts: Column) -> Column:
+    """The calendar day of an instant in UTC, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
+
+
 def hours_after_midnight(ts: Column, day: Column) -> Column:
     """Hours from ``day``'s midnight UTC to the instant ``ts``, as a double."""
     micros = F.unix_micros(ts) - midnight_epoch_seconds(day) * 1_000_000

@@ -97,6 +97,12 @@ def _quotes_badly(dim_currency: DataFrame) -> Column:
     return F.coalesce(F.arrays_overlap("bad_codes", known), F.lit(False))
 
 
+def sound_snapshots(parsed: DataFrame, dim_currency: DataFrame) -> DataFrame:
+    """The snapshots that judging calls ``loaded`` or ``duplicate``, all as ``loaded``, found without a shuffle."""
+    return (parsed.where(F.col("pre_status").isNull() & ~_quotes_badly(dim_currency))
+            .withColumns({"effective_date": effective_date(), "status": F.lit("loaded")}))
+
+
 def judge_snapshots(snapshots: DataFrame, dim_currency: DataFrame,
                     known_dates: DataFrame | None = None,
                     known_keys: Sequence[str] = (),

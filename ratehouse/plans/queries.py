@@ -184,6 +184,12 @@ def refetch_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _landing.refetch_conflicts(_snapshot_quotes(judged, 0))
 
 
+def rate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.operators.history import rate_versions as _versions
+    from ratehouse.operators.snapshots import parse_snapshots
+    return _versions(parse_snapshots(_landed(spark, tables_dir)), read_table(spark, tables_dir, "dim_currency"))
+
+
 def weekend_date_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _landing.weekend_date_shifts(_judged_against_warehouse(spark, tables_dir))
 
@@ -248,6 +254,15 @@ def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.table("dim_currency")
 
 
+def dated_currency_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded quotes of all bases with the currency each code meant on its day; the history is written first."""
+    from ratehouse.operators.history import currency_history, dated_rates
+    warehouse = _Warehouse.empty(spark, "currency-history")
+    warehouse.replace("currency_history", currency_history(_catalogs(spark, tables_dir)))
+    quotes = _snapshot_quotes(_judged_empty_warehouse(spark, tables_dir), 0, statuses=("loaded",))
+    return dated_rates(quotes, warehouse.table("currency_history"))
+
+
 def catalog_add_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _Warehouse.copy_of(spark, tables_dir, "catalog-columns", tables=("dim_currency",))
     _catalog.catalog_add_columns_into(warehouse, _catalogs(spark, tables_dir))

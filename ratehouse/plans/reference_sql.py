@@ -470,3 +470,41 @@ SELECT fetch_id, ord,
   json_extract_string(r, '$.thousands_separator') AS thousands_separator
 FROM items
 """
+
+RATE_VERSIONS_SQL = "WITH " + status_ctes(dim_date=EMPTY_DATES) + """
+, fetched AS (
+  SELECT q.*, s.fetched_at FROM quotes q JOIN status s USING (snapshot_id) WHERE q.status IN ('loaded', 'duplicate')
+),
+moments AS (
+  SELECT requested_base AS base, date, currency_code, fetched_at AS known_from,
+         arg_max_null(rate, snapshot_id) AS rate, max(snapshot_id) AS snapshot_id
+  FROM fetched GROUP BY 1, 2, 3, 4
+),
+changes AS (
+  SELECT *, row_number() OVER k = 1 OR rate IS DISTINCT FROM lag(rate) OVER k AS changed
+  FROM moments WINDOW k AS (PARTITION BY base, date, currency_code ORDER BY known_from)
+)
+SELECT base, date, currency_code, known_from,
+       lead(known_from) OVER (PARTITION BY base, date, currency_code ORDER BY known_from) AS known_to, rate, snapshot_id
+FROM changes WHERE changed
+"""
+
+DATED_CURRENCY_RATES_SQL = "WITH " + status_ctes(dim_date=EMPTY_DATES) + ", records AS (" + CATALOG_RECORDS_SQL + """),
+faulty AS (
+  SELECT fetch_id FROM records WHERE currency_id IS NOT NULL GROUP BY fetch_id, currency_id HAVING count(*) > 1
+  UNION SELECT fetch_id FROM records WHERE short_code IS NOT NULL GROUP BY fetch_id, short_code HAVING count(*) > 1
+),
+catalogs AS (
+  SELECT fetch_id, CAST(fetched_at AS DATE) AS day, row_number() OVER (ORDER BY fetched_at, fetch_id) AS n
+  FROM catalog_fetches WHERE fetch_id IN (SELECT fetch_id FROM records) AND fetch_id NOT IN (SELECT fetch_id FROM faulty)
+),
+days AS (SELECT DISTINCT date FROM quotes WHERE status = 'loaded'),
+meanings AS (
+  SELECT d.date, r.currency_id, arg_max(r, c.n) AS r
+  FROM days d JOIN catalogs c ON c.n = 1 OR c.day <= d.date JOIN records r USING (fetch_id)
+  WHERE r.currency_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT q.date, q.requested_base AS base, q.currency_code, m.currency_id, m.r.name AS name, q.rate, m.r.fetch_id AS fetch_id
+FROM quotes q LEFT JOIN meanings m ON q.date = m.date AND q.currency_code = m.r.short_code
+WHERE q.status = 'loaded'
+"""

@@ -121,6 +121,14 @@ SERVICE_DAYS = T.StructType([
     T.StructField("calls", T.IntegerType()),
 ])
 
+# Currency records with the days on which each applies.
+CURRENCY_HISTORY = T.StructType([
+    *DIM_CURRENCY.fields,
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
+
 WAREHOUSE_TABLES = {
     "dim_currency": DIM_CURRENCY,
     "dim_date": DIM_DATE,

@@ -26,6 +26,7 @@ AUX_TABLES = {
 LOG_TABLES = {
     "catalog_loads": schemas.CATALOG_LOADS,
     "service_days": schemas.SERVICE_DAYS,
+    "currency_history": schemas.CURRENCY_HISTORY,
 }
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ratehouse import schemas
-from ratehouse.operators.conversion import convert_amounts
+from ratehouse.operators.conversion import convert_amounts, stored_rates
 from ratehouse.operators.integrity import fact_grain_violations, integrity_violations
 from ratehouse.operators.landing import consolidated_rates, judged_snapshots
 from ratehouse.operators.repair import QUARANTINE, repair_warehouse
@@ -64,12 +64,12 @@ def test_amounts_take_the_last_rate_known(spark):
     cases = [(2, "2020-01-04", (None, None, None)),
              (2, "2020-01-05", ("2020-01-05", 4.0, 2.0)),
              (2, "2020-01-08", ("2020-01-05", 4.0, 2.0)),
-             (2, "2030-01-01", ("2020-01-09", 8.0, 1.0)),
+             (2, "9999-12-31", ("2020-01-09", 8.0, 1.0)),
              (1, "2020-01-01", ("2020-01-01", 1.0, 8.0)),
              (7, "2020-01-08", (None, None, None)),
              (None, "2020-01-08", (None, None, None)),
              (1, None, (None, None, None))]
     amounts = spark.createDataFrame([(k, currency, D(day) if day else None, 8.0) for k, (currency, day, _) in enumerate(cases)],
                                     "id int, currency_id long, day date, amount double")
-    rows = convert_amounts(amounts, rates, calendar, currencies(spark, (1, "USD"), (2, "EUR"))).orderBy("id").collect()
+    rows = convert_amounts(amounts, stored_rates(rates, calendar), currencies(spark, (1, "USD"), (2, "EUR"))).orderBy("id").collect()
     assert [(str(r.rate_date) if r.rate_date else None, r.rate, r.converted) for r in rows] == [want for *_, want in cases]
