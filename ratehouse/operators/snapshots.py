@@ -61,7 +61,7 @@ def parse_snapshots(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                     "http_status", fetch_ok.alias("fetch_ok"),
                     F.explode(F.array(parsed_body(F.col("body")))).alias("parsed"))
             .select(*keep, "snapshot_id", "requested_date", "requested_base", "fetched_at",
-                    "http_status", "fetch_ok", env.alias("env"))
+                    "http_status", "fetch_ok", F.explode(F.array(env)).alias("env"))
             .select(*keep, "snapshot_id", "requested_date", "requested_base", "fetched_at",
                     "http_status", "fetch_ok", "env.*")
             .withColumn("body_date", strict_day(F.col("date_text")))
