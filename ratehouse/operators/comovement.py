@@ -3,8 +3,9 @@
 Pairwise correlation over common days needs, for each pair (a, b), sums over
 the days both are quoted: count, sum and sum of squares of each side, and the
 cross product.  Currencies are dealt to blocks of bounded size, and each pair of
-blocks multiplies its two (days x currencies) matrices in a task of its own.  No
-step emits currency pairs per day, and no task holds a matrix of all currencies.
+blocks multiplies its two (days x currencies) matrices year by year, each in a group
+of its own; the years' sums are then added up.  No step emits currency pairs per day,
+and no group holds more than one year of two blocks.
 """
 
 from __future__ import annotations
@@ -53,7 +54,9 @@ def pair_sums(returns: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("currency_id"), F.lit(blocks)).alias("block"))
     pairs = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other"))
-    return pairs.groupBy("i", "j").applyInPandas(_block_sums, _PAIR_SCHEMA)
+    yearly = pairs.groupBy("i", "j", F.year("date")).applyInPandas(_block_sums, _PAIR_SCHEMA)
+    return (yearly.groupBy("currency_a", "currency_b")
+            .agg(*[F.sum(name).alias(name) for name in ("n", "sa", "sb", "saa", "sbb", "sab")]))
 
 
 def rate_correlation(returns: DataFrame, min_common: int = 30) -> DataFrame:
