@@ -15,6 +15,8 @@ from ratehouse.functions.joins import broadcast_if_small
 
 PRIMARY_KEYS = (("dim_currency", "currency_id"), ("dim_date", "date_id"),
                 ("fact_exchange_rate", "fact_id"))
+# Bits that a bitmap may spend on each id; an id of its own takes 64.
+MAX_ID_SPREAD = 64
 UNIQUE_COLUMNS = (("dim_currency", "short_code"), ("dim_date", "date"))
 
 
@@ -30,6 +32,21 @@ def _excess(df: DataFrame, column: str, count_nulls: bool) -> DataFrame:
     return per_value.agg(F.coalesce(F.sum(excess), F.lit(0)).cast("long").alias("violations"))
 
 
+def _excess_ids(df: DataFrame, column: str) -> DataFrame:
+    """Null rows, and rows beyond the first per repeated value, of a column of numbers given out in order.
+
+    Distinct ids are counted in bitmaps of 32,768 ids each, so the shuffle moves about
+    one bit an id instead of every id.  Ids too scattered for that are grouped by value.
+    """
+    ids = df.agg(F.count(column).alias("n"), F.min(column).alias("first"), F.max(column).alias("last")).first()
+    if ids.n and ids.last - ids.first > MAX_ID_SPREAD * ids.n:
+        return _excess(df, column, True)
+    # Nulls form a group of their own with an empty bitmap.
+    return (df.groupBy(F.bitmap_bucket_number(column).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(column))).alias("distinct_ids"))
+            .agg(F.coalesce(F.sum(F.col("n") - F.col("distinct_ids")), F.lit(0)).cast("long").alias("violations")))
+
+
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     keys = broadcast_if_small(parent.select(F.col(parent_column).alias(column)).distinct())
     return (child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
@@ -42,7 +59,8 @@ def integrity_violations(dim_currency: DataFrame, dim_date: DataFrame,
     tables = {"dim_currency": dim_currency, "dim_date": dim_date, "fact_exchange_rate": fact}
     parts = []
     for table, key in PRIMARY_KEYS:
-        parts.append(_excess(tables[table].select(key), key, True)
+        count = _excess_ids(fact.select(key), key) if key == "fact_id" else _excess(tables[table].select(key), key, True)
+        parts.append(count
                      .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
                              "violations"))
     for table, column in UNIQUE_COLUMNS:

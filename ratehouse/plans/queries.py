@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators import analytics, integrity
+from ratehouse.plans import published
+from ratehouse.session import staged
 from ratehouse.sources.tables import read_table, table_path
 
 
@@ -63,6 +65,11 @@ def wide_rate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.wide_rate_table(*_star(spark, tables_dir))
 
 
+def monthly_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates between the major currencies by month, from tables published to Spark's catalog."""
+    return published.monthly_cross_rates(spark, published.publish_tables(*_star(spark, tables_dir)))
+
+
 def month_end_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.month_end_rates(*_star(spark, tables_dir))
 
@@ -445,6 +452,7 @@ from ratehouse.operators import approx as _approx
 from ratehouse.operators import comovement as _comovement
 from ratehouse.operators import graph as _graph
 from ratehouse.operators import models as _models
+from ratehouse.operators import overlap as _overlap
 from ratehouse.operators import series as _series
 
 
@@ -507,6 +515,12 @@ def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _approx.approx_distinct_codes(_snapshot_quotes(judged, 0))
 
 
+def base_quote_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each base's snapshots quote in a year that those of the US dollar don't."""
+    judged = _judged_against_warehouse(spark, tables_dir)
+    return _overlap.yearly_overlap(staged(_overlap.quote_sketches(_snapshot_quotes(judged, 0)), "quote-sketches"))
+
+
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _approx.approx_latency_percentiles(_landed(spark, tables_dir))
 

@@ -508,3 +508,16 @@ SELECT q.date, q.requested_base AS base, q.currency_code, m.currency_id, m.r.nam
 FROM quotes q LEFT JOIN meanings m ON q.date = m.date AND q.currency_code = m.r.short_code
 WHERE q.status = 'loaded'
 """
+
+MONTHLY_CROSS_RATES_SQL = """
+WITH quoted AS (
+  SELECT d.date_id, d.date, short_code, rate
+  FROM fact_exchange_rate JOIN dim_date d USING (date_id) JOIN dim_currency USING (currency_id)
+  WHERE rate > 0 AND short_code IN ('EUR', 'GBP', 'JPY', 'CHF', 'CAD')
+  GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', a.date) AS DATE) AS month, b.short_code AS base_code, a.short_code AS currency_code,
+       count(*) AS quotes, min(a.rate / b.rate) AS lowest, avg(a.rate / b.rate) AS average, max(a.rate / b.rate) AS highest
+FROM quoted a JOIN quoted b USING (date_id) WHERE a.short_code != b.short_code
+GROUP BY 1, 2, 3
+"""

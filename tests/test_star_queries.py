@@ -11,6 +11,7 @@ CASES = [
     ("rebased_rates", R.REBASED_RATES_SQL, False),
     ("cross_rate_matrix", R.CROSS_RATE_MATRIX_SQL, False),
     ("wide_rate_table", R.WIDE_RATE_TABLE_SQL, False),
+    ("monthly_cross_rates", R.MONTHLY_CROSS_RATES_SQL, False),
     ("month_end_rates", R.MONTH_END_RATES_SQL, False),
     ("monthly_rate_summary", R.MONTHLY_RATE_SUMMARY_SQL, False),
     ("yearly_rate_ranges", R.YEARLY_RATE_RANGES_SQL, False),
