@@ -1,10 +1,11 @@
 """Find benchmark passages in training texts with a positional inverted index.
 
-The index stores, for every document, at which places each term stands that any
-test item uses.  A window of ten item words is looked up from its rarest term:
+The index stores, for every document, at which places each of its terms stands, so
+one index serves every test set.  A window of ten item words is looked up from its rarest term:
 that term's places, moved back by its offset, are the possible starts, and the
 moved places of the other terms are intersected with them, rarer terms first.
-Documents keep their own part of the index, so a search moves no postings.
+Documents keep their own part of the index, so a search moves no postings; test
+items are sent to them in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from ratehouse.llm.frames import append_columns, column, staged, without
 from ratehouse.llm.words import folded, word_hashes
 
 WINDOW = 10
-# Words of test items that one search holds in memory; larger test sets are
-# searched in several blocks, one after another.
-BLOCK_WORDS = 2_000_000
+# Words of test items that the driver and each task hold at a time; larger test
+# sets are searched in several blocks.
+BLOCK_WORDS = 500_000
+FOUND = ("n_words", "n_hit", "n_items", "item_ids", "near_ids", "contaminated")
 _TERM = np.int64(1) << np.int64(38)
 
 
@@ -71,45 +73,52 @@ def search_postings(windows_by_length: list[tuple], postings: np.ndarray, slop:
     return found
 
 
-def build_index(docs: DataFrame, vocabulary: np.ndarray, text: str = "text", drop_text: bool = False) -> DataFrame:
-    """Store the postings of every document: ``n_words``, ``terms`` and their ``places``, by term.
+def build_index(docs: DataFrame, text: str = "text", drop_text: bool = False) -> DataFrame:
+    """Store the postings of all terms of every document.
 
-    Only terms of ``vocabulary`` (sorted word hashes) are kept; no other term
-    can be part of a match.
+    New columns: n_words; __terms (hashes of the distinct words, ascending), __times
+    (how often each occurs) and __places (where, term by term).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
     def postings(texts: list) -> dict[str, list]:
-        known = shared.value
-        out: dict[str, list] = {"n_words": [], "terms": [], "places": []}
+        out: dict[str, list] = {"n_words": [], "__terms": [], "__times": [], "__places": []}
         for t in texts:
             words = word_hashes(folded(t))
-            term = np.searchsorted(known, words)
-            term[term == len(known)] = 0
-            place = np.flatnonzero(known[term] == words) if len(known) else np.empty(0, dtype=np.int64)
-            term = term[place]
-            order = np.argsort(term, kind="stable")
+            order = np.argsort(words, kind="stable")
+            words = words[order]
+            first = np.flatnonzero(np.diff(words, prepend=~words[:1]))
             out["n_words"].append(len(words))
-            out["terms"].append(term[order].astype(np.int32))
-            out["places"].append(place[order].astype(np.int32))
+            out["__terms"].append(words[first].view(np.int64))
+            out["__times"].append(np.diff(first, append=len(words)).astype(np.int32))
+            out["__places"].append(order.astype(np.int32))
         return out
 
-    index = append_columns(docs, text, {"n_words": "bigint", "terms": "array<int>", "places": "array<int>"}, postings)
+    types = {"n_words": "bigint", "__terms": "array<bigint>", "__times": "array<int>", "__places": "array<int>"}
+    index = append_columns(docs, text, types, postings)
     return staged(index.drop(column(text)) if drop_text else index, "postings")
 
 
-def _term_counts(index: DataFrame, size: int) -> np.ndarray:
+def _numbers(terms: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of a batch's terms in the (sorted) vocabulary, and which of them it holds."""
+    terms = terms.flatten().to_numpy().view(np.uint64)
+    number = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+    return number, vocabulary[number] == terms
+
+
+def _term_counts(index: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """How often each term of the vocabulary occurs in all documents."""
+    shared = index.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches):
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(len(shared.value), dtype=np.int64)
         for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy(zero_copy_only=False), minlength=size)
+            number, known = _numbers(batch.column(0), shared.value)
+            np.add.at(total, number[known], batch.column(1).flatten().to_numpy()[known])
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["term", "n"])
 
-    rows = index.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size, dtype=np.int64)
+    rows = (index.select("__terms", "__times").mapInArrow(count, "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(len(vocabulary), dtype=np.int64)
     counts[rows["term"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
     return counts
 
@@ -126,48 +135,46 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     text has no words, items without words match nothing, and rows of an equal
     item id count as one item.  ``drop_text`` leaves the text out of the result.
     """
-    spark = docs.sparkSession
-    added = ["n_words", "n_hit", "n_items", "item_ids", "near_ids", "contaminated"]
+    return search_index(build_index(without(docs, FOUND), text, drop_text), items, item_id, item_text, slop)
+
+
+def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", item_text: str = "text",
+                 slop: int = 2) -> DataFrame:
+    """Search the stored postings of ``build_index`` for a test set; adds the columns of ``find_passages``."""
     named = items.select(F.coalesce(column(item_id).cast("string"), F.lit("")).alias("name"), column(item_text).alias("words"))
     size = named.agg(F.coalesce(F.sum(F.regexp_count("words", F.lit(r"\S+"))), F.lit(0))).first()[0]
     blocks = int(size // BLOCK_WORDS) + 1
-
-    def block(k: int) -> list[tuple[str, np.ndarray]]:
-        part = named.where(F.pmod(F.xxhash64("name", "words"), F.lit(blocks)) == k)
-        return [(r["name"], word_hashes(folded(r["words"]))) for r in part.toLocalIterator()]
-
-    vocabulary = np.empty(0, dtype=np.uint64)
-    for k in range(blocks):
-        vocabulary = np.unique(np.concatenate([vocabulary, *(words for _, words in block(k))]))
-    index = build_index(without(docs, [*added, "terms", "places"]), vocabulary, text, drop_text)
-    counts = _term_counts(index, max(len(vocabulary), 1))
-
-    kept = [c for c in index.columns if c not in ("terms", "places")]
-    state = ("hits array<int>", "exact array<string>", "near array<string>")
-    found = index.select("*", *[F.array().cast(s.split()[1]).alias(s.split()[0]) for s in state])
+    state = {"__hits": "array<int>", "__exact": "array<string>", "__near": "array<string>"}
+    found = index.select("*", *[F.array().cast(kind).alias(name) for name, kind in state.items()])
     for k in range(blocks):
-        tests = block(k)
-        windows = ranked_windows([words for _, words in tests], vocabulary, counts)
-        found = _searched(found, spark.sparkContext.broadcast(([name for name, _ in tests], windows)), slop)
+        part = named.where(F.pmod(F.xxhash64("name", "words"), F.lit(blocks)) == k).toLocalIterator()
+        tests = [(name, words) for name, words in ((r["name"], word_hashes(folded(r["words"]))) for r in part) if len(words)]
+        if tests:
+            vocabulary = np.unique(np.concatenate([words for _, words in tests]))
+            windows = ranked_windows([words for _, words in tests], vocabulary, _term_counts(index, vocabulary))
+            found = _searched(found, ([name for name, _ in tests], vocabulary, windows), slop)
+    kept = [c for c in index.columns if c not in ("__terms", "__times", "__places")]
     return found.select(
-        *map(column, kept), F.size("hits").cast("long").alias("n_hit"), F.size("exact").cast("long").alias("n_items"),
-        F.col("exact").alias("item_ids"), F.col("near").alias("near_ids"), (F.size("hits") > 0).alias("contaminated"))
+        *map(column, kept), F.size("__hits").cast("long").alias("n_hit"), F.size("__exact").cast("long").alias("n_items"),
+        F.col("__exact").alias("item_ids"), F.col("__near").alias("near_ids"), (F.size("__hits") > 0).alias("contaminated"))
 
 
-def _searched(index: DataFrame, items, slop: int) -> DataFrame:
+def _searched(index: DataFrame, block: tuple, slop: int) -> DataFrame:
     """Extend the hit places and item lists of every document by one block of test items."""
-    names = index.columns
+    names, items = index.columns, index.sparkSession.sparkContext.broadcast(block)
 
     def run(batches):
-        item_names, windows = items.value
+        item_names, vocabulary, windows = items.value
         for batch in batches:
-            n, terms, places = (batch.column(names.index(c)) for c in ("n_words", "terms", "places"))
+            n, terms, times, places = (batch.column(names.index(c)) for c in ("n_words", "__terms", "__times", "__places"))
             bounds = np.cumsum(np.concatenate(([0], n.to_numpy() + 2 * slop + WINDOW))) + slop
-            sizes = np.diff(terms.offsets.to_numpy())
-            keys = (terms.flatten().to_numpy().astype(np.int64) * _TERM + places.flatten().to_numpy()
-                    + np.repeat(bounds[:-1], sizes))
+            number, known = _numbers(terms, vocabulary)
+            times = times.flatten().to_numpy()
+            known = np.repeat(known, times)
+            first = np.repeat(bounds[:-1], n.to_numpy())
+            keys = np.repeat(number, times)[known] * _TERM + (places.flatten().to_numpy() + first)[known]
             keys.sort()
-            hits, exact, near = ([set(x) for x in batch.column(names.index(c)).to_pylist()] for c in ("hits", "exact", "near"))
+            hits, exact, near = ([set(x) for x in batch.column(names.index(c)).to_pylist()] for c in ("__hits", "__exact", "__near"))
             for start, item, length in search_postings(windows, keys, 0):
                 doc = np.searchsorted(bounds, start, side="right") - 1
                 for d, s, i in zip(doc.tolist(), (start - bounds[doc]).tolist(), item.tolist()):
@@ -177,9 +184,9 @@ def _searched(index: DataFrame, items, slop: int) -> DataFrame:
                 doc = np.searchsorted(bounds, start + slop, side="right") - 1
                 for d, i in zip(doc.tolist(), item.tolist()):
                     near[d].add(item_names[i])
-            new = {"hits": pa.array([sorted(x) for x in hits], pa.list_(pa.int32())),
-                   "exact": pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
-                   "near": pa.array([sorted(x | y) for x, y in zip(near, exact)], pa.list_(pa.string()))}
+            new = {"__hits": pa.array([sorted(x) for x in hits], pa.list_(pa.int32())),
+                   "__exact": pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
+                   "__near": pa.array([sorted(x | y) for x, y in zip(near, exact)], pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([new.get(c, batch.column(k)) for k, c in enumerate(names)], names=names)
 
     return index.mapInArrow(run, index.schema)

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+from ratehouse.llm import decontaminate
 from ratehouse.llm.decontaminate import find_passages
 from ratehouse.llm.quality import classify_quality
 
@@ -66,3 +67,16 @@ def test_near_passages(spark):
     got = {r["doc_id"]: r for r in find_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string"), drop_text=True).collect()}
     assert [got[k]["near_ids"] for k in (1, 2, 3)] == [["7"], [], ["7"]] and [got[k]["n_hit"] for k in (1, 2, 3)] == [0, 0, 10]
     assert find_passages(docs, docs.limit(0), item_id="doc_id").where("contaminated").count() == 0
+
+
+def test_one_index_serves_several_test_sets(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 12)
+    texts = [" ".join(f"w{k}" for k in range(start, start + 40)) for start in range(0, 200, 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as hits", "2 as terms", "3 as exact")
+    index = decontaminate.build_index(docs)
+    for low in (0, 65):
+        items = [(k, " ".join(f"w{j}" for j in range(low + 15 * k, low + 15 * k + 12))) for k in range(6)]
+        got = decontaminate.search_index(index, spark.createDataFrame(items, "item_id long, text string"), slop=0)
+        assert got.columns[:5] == docs.columns
+        for r in got.collect():
+            assert r["item_ids"] == [str(k) for k, t in items if any(" ".join(t.split()[i:i + 10]) + " " in r["text"] + " " for i in range(3))]
