@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.frames import append_columns, column, staged, without
+from ratehouse.llm.frames import append_columns, column, in_slices, staged, without
 from ratehouse.llm.words import folded, word_hashes
 
 WINDOW = 10
 # Words of test items that the driver and each task hold at a time; larger test
 # sets are searched in several blocks.
 BLOCK_WORDS = 500_000
+# Documents whose postings a task holds in Python at a time.
+DOCUMENTS = 1000
 FOUND = ("n_words", "n_hit", "n_items", "item_ids", "near_ids", "contaminated")
 _TERM = np.int64(1) << np.int64(38)
 
@@ -93,7 +95,7 @@ def build_index(docs: DataFrame, text: str = "text", drop_text: bool = False) ->
         return out
 
     types = {"n_words": "bigint", "__terms": "array<bigint>", "__times": "array<int>", "__places": "array<int>"}
-    index = append_columns(docs, text, types, postings)
+    index = append_columns(docs, text, types, postings, at_once=DOCUMENTS)
     return staged(index.drop(column(text)) if drop_text else index, "postings")
 
 
@@ -165,7 +167,7 @@ def _searched(index: DataFrame, block: tuple, slop: int) -> DataFrame:
 
     def run(batches):
         item_names, vocabulary, windows = items.value
-        for batch in batches:
+        for batch in in_slices(batches, DOCUMENTS):
             n, terms, times, places = (batch.column(names.index(c)) for c in ("n_words", "__terms", "__times", "__places"))
             bounds = np.cumsum(np.concatenate(([0], n.to_numpy() + 2 * slop + WINDOW))) + slop
             number, known = _numbers(terms, vocabulary)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,12 +29,20 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[column(c) for c in df.columns if c.lower() not in taken])
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def append_columns(df: DataFrame, source: str, added: dict[str, str],
-                   compute: Callable[[list], dict[str, list]]) -> DataFrame:
+                   compute: Callable[[list], dict[str, list]], at_once: int | None = None) -> DataFrame:
     """Add columns computed in Python from the values of ``source``, batch by batch.
 
     ``added`` maps the new names to Spark type names.  All other columns pass
-    through as Arrow data, so their types and nulls stay as they are.
+    through as Arrow data, so their types and nulls stay as they are.  ``at_once``
+    limits the rows held in memory where the new values are large.
     """
     kept = without(df, added)
     place = [c.lower() for c in kept.columns].index(source.lower())
@@ -43,7 +51,7 @@ def append_columns(df: DataFrame, source: str, added: dict[str, str],
     names = [*kept.columns, *added]
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, at_once) if at_once else batches:
             new = compute(batch.column(place).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(new[n], type=_ARROW[t]) for n, t in added.items())],
