@@ -65,6 +65,28 @@ def test_refreshed_catalog_completes_stored_days_once(spark):
     assert {tuple(r) for r in warehouse.table("fact_exchange_rate").collect()} == before | {tuple(r) for r in added}
 
 
+def broadcast_days(df):
+    """Whether the plan sends the days of all requests to every executor, other than grouped by day."""
+    depth = None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        at = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        depth = at if "BroadcastExchange" in line else depth if depth is not None and at > depth else None
+        if depth is not None and "Aggregate" in line:
+            depth = None
+        if depth is not None and "sequence(" in line:
+            return True
+    return False
+
+
+def test_days_of_requests_are_never_broadcast(spark, tmp_path):
+    # Read from files, as Spark judges the size of days by the file of their requests.
+    requests(spark, (1, "2024-03-01", "resume", False), (2, "2024-02-29", "gaps", False)).write.parquet(f"{tmp_path}/runs")
+    runs = spark.read.parquet(f"{tmp_path}/runs")
+    _, dim_date, fact = stored(spark)
+    recorded = spark.createDataFrame([], "response_id long, base string, date date, http_status int, body string, error string")
+    assert not broadcast_days(fetch_snapshots(runs, dim_date, fact, recorded_service(recorded)))
+
+
 def test_fetch_asks_once_per_base_and_day(spark):
     runs = requests(spark, (1, "2024-03-01", "resume", False), (2, "2024-02-29", "gaps", False))
     recorded = spark.createDataFrame(
