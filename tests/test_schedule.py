@@ -80,11 +80,15 @@ def broadcast_days(df):
 
 def test_days_of_requests_are_never_broadcast(spark, tmp_path):
     # Read from files, as Spark judges the size of days by the file of their requests.
-    requests(spark, (1, "2024-03-01", "resume", False), (2, "2024-02-29", "gaps", False)).write.parquet(f"{tmp_path}/runs")
-    runs = spark.read.parquet(f"{tmp_path}/runs")
-    _, dim_date, fact = stored(spark)
+    tables = {"runs": requests(spark, (1, "2024-03-01", "resume", False), (2, "2024-02-29", "gaps", False)),
+              "landed": golden.landed(spark)}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}")
+    runs, landed = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
+    dim, dim_date, fact = stored(spark)
     recorded = spark.createDataFrame([], "response_id long, base string, date date, http_status int, body string, error string")
     assert not broadcast_days(fetch_snapshots(runs, dim_date, fact, recorded_service(recorded)))
+    assert not broadcast_days(run_day_outcomes(runs, landed, dim, dim_date, fact))
 
 
 def test_fetch_asks_once_per_base_and_day(spark):
