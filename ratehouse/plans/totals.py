@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse import schemas
 from ratehouse.functions.joins import broadcast_if_small
-from ratehouse.plans.loads import LoadResult, run_schedule
+from ratehouse.plans.loads import complete_stopped_runs, load_schedule
 from ratehouse.session import staged
 from ratehouse.sources.warehouse import Warehouse
 
@@ -74,14 +74,26 @@ def refresh_totals(warehouse: Warehouse) -> DataFrame:
 
 def scheduled_totals(warehouse: Warehouse, requests: DataFrame, landed: DataFrame, catalogs: DataFrame,
                      base: str = schemas.DEFAULT_BASE) -> DataFrame:
-    """Run the requested loads and return the totals after each, for the currencies to which it added facts."""
-    spark = warehouse.spark
-    rows = [spark.createDataFrame([], "request_id long, " + TOTALS)]
+    """Run the requested loads and return the totals after each, for the currencies to which it added facts.
 
-    def keep(request_id: int, result: LoadResult) -> None:
-        added = broadcast_if_small(result.new_facts.select("currency_id").distinct())
-        rows.append(refresh_totals(warehouse).join(added, "currency_id", "left_semi").withColumn("request_id", F.lit(request_id).cast("long")))
-
-    run_schedule(warehouse, requests, landed, catalogs, base, after_each=keep)
-    return reduce(DataFrame.unionByName, rows).select(
+    The stored totals before the first run are carried on through the facts of each run;
+    a rate counts as the last one from the run on that stores its date.
+    """
+    complete_stopped_runs(warehouse.create_if_absent())
+    before = refresh_totals(warehouse)
+    waiting = _read(warehouse, "waiting", _newest_version(warehouse), WAITING).withColumn("run", F.lit(-1))
+    given = broadcast_if_small(staged(warehouse.table("dim_date").select("date_id", "date", F.lit(-1).alias("dated")), "given-dates"))
+    result = load_schedule(warehouse, requests, landed, catalogs, base)
+    dates = given.unionByName(result.new_dates.select("date_id", "date", F.col("run").alias("dated")))
+    rated = result.new_facts.where("rate is not null").select("currency_id", "date_id", "fact_id", "rate", "run").unionByName(waiting)
+    last = (rated.join(broadcast_if_small(dates), "date_id").groupBy("currency_id", F.greatest("run", "dated").alias("run"))
+            .agg(F.max(F.struct("date", "fact_id", "rate")).alias("last")))
+    added = result.new_facts.groupBy("currency_id", "run", "request_id").agg(
+        F.count("*").alias("facts"), F.min("rate").alias("low"), F.max("rate").alias("high"))
+    so_far = Window.partitionBy("currency_id").orderBy("run")
+    totals = (before.withColumn("run", F.lit(-1)).unionByName(added, allowMissingColumns=True).unionByName(last, allowMissingColumns=True)
+              .select("currency_id", "run", "request_id", F.sum("facts").over(so_far).alias("facts"), F.min("low").over(so_far).alias("low"),
+                      F.max("high").over(so_far).alias("high"), F.max("last").over(so_far).alias("last")))
+    refresh_totals(warehouse)
+    return totals.where("request_id is not null").select(
         "request_id", "currency_id", "facts", "low", "high", F.col("last.date").alias("last_date"), F.col("last.rate").alias("last_rate"))
