@@ -2,14 +2,16 @@
 
 Each loaded snapshot gives edges base -> code (weight = rate, units of code
 per unit of base) and code -> base (weight 1 / rate).  Paths are expanded
-breadth-first with joins: one join and one aggregation per hop, over all
-days at once, keeping only the best value per (day, node) between hops.
+breadth-first, keeping only the best value per node between hops: those of one
+day with a join per hop, round trips of all days side by side, day by day.
 """
 
 from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +57,29 @@ def conversion_paths(quotes: DataFrame, day, start: str = "USD") -> DataFrame:
 
 def arbitrage_cycles(quotes: DataFrame, start: str = "USD", max_hops: int = 4,
                      threshold: float = 1e-6) -> DataFrame:
-    """Days whose best closed walk from ``start`` (at most ``max_hops`` edges) returns more than it began."""
-    e = _materialize(edges(quotes))
-    walks = _materialize(e.where(F.col("src") == start)
-                         .select("date", F.col("dst").alias("node"), F.col("weight").alias("value")))
-    best = walks.where(F.col("node") == start).select("date", "value")
-    for _ in range(2, max_hops + 1):
-        step = e.withColumnRenamed("date", "edge_date")
-        walks = _materialize(
-            walks.join(step, (walks.date == step.edge_date) & (walks.node == step.src))
-            .select("date", F.col("dst").alias("node"), (F.col("value") * F.col("weight")).alias("value"))
-            .groupBy("date", "node").agg(F.max("value").alias("value")))
-        best = best.unionByName(walks.where(F.col("node") == start).select("date", "value"))
-    return (best.groupBy("date").agg(F.max("value").alias("best_return"))
+    """Days whose best closed walk from ``start`` (at most ``max_hops`` edges) returns more than it began.
+
+    Walks never leave their day, and a day has at most one rate per base and currency,
+    so each day's graph is walked in one place.
+    """
+
+    def best_return(day: pd.DataFrame) -> pd.DataFrame:
+        count = len(day)
+        nodes, names = pd.factorize(np.concatenate([day["b"], day["c"], [start]]))
+        base, code, home = nodes[:count], nodes[count:-1], nodes[-1]
+        src, dst = np.concatenate([base, code]), np.concatenate([code, base])
+        with np.errstate(over="ignore", divide="ignore"):
+            weight = np.concatenate([day["rate"], 1.0 / day["rate"]])
+            value, best = np.zeros(len(names)), 1.0
+            value[home] = 1.0
+            for _ in range(max_hops):
+                walks = np.flatnonzero(value[src] > 0)
+                reached = np.zeros(len(names))
+                np.maximum.at(reached, dst[walks], value[src[walks]] * weight[walks])
+                value, best = reached, max(best, reached[home])
+        return pd.DataFrame({"date": day["date"].iloc[:1], "best_return": [best]})
+
+    good = (quotes.where((F.col("status") == "loaded") & F.col("rate").isNotNull() & (F.col("rate") > 0))
+            .select("date", F.col("requested_base").alias("b"), F.col("currency_code").alias("c"), "rate"))
+    return (good.groupBy("date").applyInPandas(best_return, "date date, best_return double")
             .where(F.col("best_return") > 1 + threshold))

@@ -24,3 +24,7 @@ def test_loaded_by_day_are_those_that_judging_loads(spark):
 def test_bases_are_compared_where_their_quotes_are(spark):
     # Once for the other bases and once for the reference.
     assert moves(landing.cross_base_consistency(quotes_by_day(spark))) == 2
+
+
+def test_round_trips_are_walked_where_the_quotes_of_their_day_are(spark):
+    assert moves(graph.arbitrage_cycles(quotes_by_day(spark))) == 1
