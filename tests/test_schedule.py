@@ -103,3 +103,14 @@ def test_fetch_asks_once_per_base_and_day(spark):
     assert [(r.snapshot_id, str(r.requested_date), r.body, r.error) for r in rows.collect()] == [
         (10, "2024-02-27", "new", None), (11, "2024-02-28", None, "timed out"),
         (12, "2024-02-29", None, "no response recorded for this base and day")]
+
+
+def test_many_runs_are_staged_once_and_finished_after_a_stop(spark):
+    runs = requests(spark, *[(k, "2024-02-29" if k < 9 else "2024-03-05", "resume", False) for k in range(1, 21)])
+    given = (runs, golden.landed(spark), golden.catalogs(spark))
+    warehouse = Warehouse.empty(spark, "stopped-schedule")
+    added = run_schedule(warehouse, *given, stop_after="dim_date").count()
+    assert run_schedule(warehouse, *given).count() == 0
+    assert warehouse.table("fact_exchange_rate").count() == added == 16
+    # Two marks for each of the two schedules, however many runs they hold.
+    assert spark.read.parquet(warehouse.path("load_runs")).count() == 4
