@@ -1,6 +1,7 @@
 """Requested runs over the hand-worked week: outcomes per day, a schedule, fetching and completion."""
 
 import datetime as dt
+import json
 
 from ratehouse import schemas
 from ratehouse.operators.catalog import catalog_records
@@ -114,3 +115,20 @@ def test_many_runs_are_staged_once_and_finished_after_a_stop(spark):
     assert warehouse.table("fact_exchange_rate").count() == added == 16
     # Two marks for each of the two schedules, however many runs they hold.
     assert spark.read.parquet(warehouse.path("load_runs")).count() == 4
+
+
+def test_catalogs_of_a_schedule_are_merged_together(spark, monkeypatch):
+    # Made-up catalogs: the second repeats a code, the third renames a currency and adds one.
+    made = [[(1, "USD"), (2, "EUR"), (None, "ZZX")], [(1, "USD"), (3, "USD")], [(2, "GBP"), (4, "CHF"), (None, "ZZY")]]
+    rows = [(k, dt.datetime(2024, 3, k, 6), 200, json.dumps({"response": [{"id": i, "short_code": c} for i, c in records]}))
+            for k, records in enumerate(made, start=1)]
+    runs = requests(spark, *[(k, f"2024-03-0{k}", "resume", True) for k in range(1, 5)])
+    warehouse, written, replace = Warehouse.empty(spark, "catalogs-in-turn"), [], Warehouse.replace
+    monkeypatch.setattr(Warehouse, "replace", lambda self, name, *given: written.append(name) or replace(self, name, *given))
+    added = run_schedule(warehouse, runs, golden.landed(spark), spark.createDataFrame(rows, schemas.CATALOG_FETCHES)).collect()
+    assert written == ["dim_currency"]
+    assert {(r.currency_id, r.short_code) for r in warehouse.table("dim_currency").collect()} == {
+        (1, "USD"), (2, "GBP"), (4, "CHF"), (None, "ZZX"), (None, "ZZY")}
+    assert {(r.catalogs, r.unparseable, r.taken_fetch_id) for r in warehouse.table("catalog_loads").collect()} == {(1, 0, 1), (2, 0, 2), (3, 0, 3)}
+    # Every run meets the dimension of its own time: id 4 is unknown before the third.
+    assert added and all(r.request_id >= 3 for r in added if r.currency_id == 4)
