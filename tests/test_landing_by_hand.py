@@ -2,13 +2,14 @@
 
 import datetime as dt
 import json
+import math
 
 import pytest
 
 from ratehouse import schemas
 from ratehouse.operators import catalog, graph, landing
 from ratehouse.operators.approx import approx_distinct_codes, approx_latency_percentiles
-from ratehouse.operators.snapshots import snapshot_quotes
+from ratehouse.operators.snapshots import parse_snapshots, snapshot_quotes
 from ratehouse.plans.loads import LoadParams, run_load, run_multi_base_load
 from ratehouse.session import new_work_path
 from ratehouse.sources.warehouse import Warehouse
@@ -153,3 +154,17 @@ def test_stream_outputs(spark):
     assert part.table("facts") is part.table("latest") is part.table("late") is None
     with pytest.raises(ValueError):
         stream(spark, source, outputs=["dayly"])
+
+
+def test_only_bodies_with_other_values_than_numbers_are_parsed_for_types(spark):
+    # Made-up bodies: the first is all numbers, each other one holds something that is none.
+    bodies = ['{"rates": {"A": 1, "B": 2.5, "A": 4, "C": -0.0}}', '{"rates": {"A": 1, "B": "2.5", "C": null, "D": "NaN", "E": true}}',
+              '{"rates": {"A": 1}, "rates": {"A": "x"}}', '{"rates": {"A": [1], "B": 1e5}}', '{"rates": {"A": 1e999}}']
+    rows = spark.createDataFrame([(k, None, "USD", None, 200, body, None) for k, body in enumerate(bodies)], schemas.RATE_FETCHES)
+    parsed = parse_snapshots(rows)
+    assert [[(e.currency_code, e.kind, e.rate) for e in r.rates] for r in parsed.orderBy("snapshot_id").collect()] == [
+        [("A", "number", 1.0), ("B", "number", 2.5), ("A", "number", 4.0), ("C", "number", 0.0)],
+        [("A", "number", 1.0), ("B", "text", 2.5), ("C", "null", None), ("D", "bad", None), ("E", "bad", None)],
+        [("A", "bad", None)], [("A", "bad", None), ("B", "number", 1e5)], [("A", "number", math.inf)]]
+    # Most bodies are read as plain numbers.
+    assert "MapType(StringType,DoubleType,true)" in parsed._jdf.queryExecution().analyzed().toString()
