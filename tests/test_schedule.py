@@ -3,9 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from ratehouse import schemas
 from ratehouse.operators.catalog import catalog_records
-from ratehouse.operators.requests import (fetch_snapshots, recorded_service, run_day_outcomes,
+from ratehouse.operators.requests import (JUDGED_COLUMNS, _with_fact_counts, fetch_snapshots, recorded_service, run_day_outcomes,
                                           scheduled_load_runs)
 from ratehouse.plans.loads import LoadParams, complete_stored_days, run_load, run_schedule
 from ratehouse.sources.warehouse import Warehouse
@@ -132,3 +134,11 @@ def test_catalogs_of_a_schedule_are_merged_together(spark, monkeypatch):
     assert {(r.catalogs, r.unparseable, r.taken_fetch_id) for r in warehouse.table("catalog_loads").collect()} == {(1, 0, 1), (2, 0, 2), (3, 0, 3)}
     # Every run meets the dimension of its own time: id 4 is unknown before the third.
     assert added and all(r.request_id >= 3 for r in added if r.currency_id == 4)
+
+
+def test_facts_of_snapshots_are_counted_row_by_row(spark):
+    dim = spark.createDataFrame([(1, "USD"), (2, "EUR"), (3, "EUR"), (4, None)], "currency_id long, short_code string")
+    rows = spark.createDataFrame([(1, ["EUR", "USD", "ZZX"]), (2, ["ZZX"]), (3, None)], "snapshot_id long, codes array<string>")
+    counted = _with_fact_counts(rows.select("*", *[F.lit(None).alias(c) for c in JUDGED_COLUMNS]), dim)
+    assert {r.snapshot_id: (r.facts, r.unmatched) for r in counted.collect()} == {1: (3, ["ZZX"]), 2: (0, ["ZZX"]), 3: (0, [])}
+    assert "explode" not in counted._jdf.queryExecution().optimizedPlan().toString()
